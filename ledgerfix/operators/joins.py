@@ -28,4 +28,4 @@ def semi_join_bounded(
     Repeated keys never multiply rows; repeated rows of `big` stay repeated.
     """
     side, _ = broadcast_if_bounded(keys.select(*on), max_rows)
-    return big.join(side, on=on, how="left_semi")
+    return big.join(side, on=on, how="left_semi").select(*big.columns)

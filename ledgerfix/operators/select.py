@@ -30,7 +30,7 @@ def select_by_keys(
         source = source.where(F.col("PERIODO_RIF") == F.lit(month))
         keys = keys.where(F.col("PERIODO_RIF") == F.lit(month))
     side, _ = broadcast_if_bounded(keys.select(*key_columns), max_rows)
-    return source.join(side, on=key_columns, how="left_semi")
+    return source.join(side, on=key_columns, how="left_semi").select(*source.columns)
 
 
 def join_parent_attributes(
@@ -90,4 +90,5 @@ def select_corrected_measures(
     )
     on = ["__bank"] + [c for c in MEASURE_KEY_TO_CORRECTION if c != "BANCA"]
     side, _ = broadcast_if_bounded(keys, max_rows)
-    return measure_source_keys(measures).join(side, on=on, how="left_semi").drop("__bank")
+    matched = measure_source_keys(measures).join(side, on=on, how="left_semi")
+    return matched.select(*measures.columns)

@@ -22,14 +22,27 @@ from importlib import resources
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfix.functions.periods import previous_month
+from ledgerfix.operators import counts, registry
 from ledgerfix.operators import decode as dec
+from ledgerfix.operators.accrual import derive_accrual_period as _derive_accrual
 from ledgerfix.operators.layouts import records_of_layout
+from ledgerfix.operators.lineage import stamp_lineage as _stamp
+from ledgerfix.operators.numbering import number_rows as _number
+from ledgerfix.operators.select import join_parent_attributes, select_by_keys
+from ledgerfix.operators.select import select_corrected_measures as _select_measures
 from ledgerfix.operators.validate import find_malformed_records as _find_malformed
+from ledgerfix.operators.validate import malformed_reason
 from ledgerfix.plans import jobs
+from ledgerfix.sources.config import apply_extra_filter as _extra_filter
 from ledgerfix.sources.config import load_entity_configs
+from ledgerfix.sources.snapshot import snapshot
 from ledgerfix.sources.tables import Tables
 from ledgerfix.sources.tables import scan_correction_file as _scan
-from ledgerfix.specs import ACCOUNT, CUSTOMER, MEASURE
+from ledgerfix.sources.workspace import work_folder
+from ledgerfix.specs import (
+    ACCOUNT, ACCOUNT_ATTRIBUTES, ACCOUNTS, CUSTOMER, CUSTOMER_ATTRIBUTES, ENTITIES, KEY_LAYOUTS, MEASURE,
+)
 
 
 def reference_sql(name: str) -> str | None:
@@ -132,3 +145,142 @@ def correct_account_attributes(spark: SparkSession, root: str) -> DataFrame:
 def correct_measures(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return jobs.correct_measures(t.reaex6, _run_for(t, "READVC")).rows
+
+
+def correct_measure_source_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Source measure rows of the most recent READVC request, accruing to the month before it."""
+    t = Tables(spark, root)
+    return jobs.correct_measure_source_rows(t.reaex6, t.readvc, _run_for(t, "READVC")).rows
+
+
+# --- steps of the jobs, over all files -------------------------------------
+
+def type_measure_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return typed_measure_rows(t)
+
+
+def typed_measure_rows(t: Tables) -> DataFrame:
+    """Typed rows of every well-formed record of every measure file."""
+    recs = records_of_layout(t.reaex6, t.semaforo, MEASURE)
+    return dec.type_measure_records(recs.where(malformed_reason(MEASURE).isNull()))
+
+
+def filter_reference_period(spark: SparkSession, root: str) -> DataFrame:
+    """Customer keys of the month before the run date."""
+    t = Tables(spark, root)
+    ref = previous_month(run_date(t))
+    keys = dec.decode_customer_keys(records_of_layout(t.reaex6, t.semaforo, CUSTOMER))
+    return keys.where(F.col("PERIODO_RIF") == F.lit(ref))
+
+
+def derive_accrual_period(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _derive_accrual(typed_measure_rows(t))
+
+
+def stamp_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Accrual rows of the most recent READVC request's file, with its lineage."""
+    t = Tables(spark, root)
+    run = _run_for(t, "READVC")
+    rows = _derive_accrual(typed_measure_rows(t)).where(F.col("idFile") == F.lit(run.file_id))
+    return _stamp(rows.drop("idFile"), run.file_id, run.process_id)
+
+
+def select_corrected_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    run = _run_for(t, "READDR")
+    keys = dec.decode_account_keys(_scan(t.reaex6, run.file_id))
+    return select_by_keys(t.readdr, keys, list(ACCOUNTS.key), month=run.reference_month)
+
+
+def _selected_parents(t: Tables, code: str) -> tuple[DataFrame, jobs.CorrectionRun]:
+    entity = ENTITIES[code]
+    parent = ENTITIES[entity.parent]
+    run = _run_for(t, code)
+    keys = dec.decode_keys(_scan(t.reaex6, run.file_id), KEY_LAYOUTS[parent.layout], keep=())
+    return select_by_keys(t.read(parent.source), keys, list(parent.key), month=run.reference_month), run
+
+
+def join_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    parents, _ = _selected_parents(t, "REAATN")
+    return join_parent_attributes(t.reaatn, parents, CUSTOMER_ATTRIBUTES.parent_key)
+
+
+def join_account_attributes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    parents, _ = _selected_parents(t, "REAATR")
+    return join_parent_attributes(t.reaatr, parents, ACCOUNT_ATTRIBUTES.parent_key)
+
+
+def select_corrected_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Source rows matching a well-formed correction of the most recent READVC file."""
+    t = Tables(spark, root)
+    run = _run_for(t, "READVC")
+    corrections = typed_measure_rows(t).where(F.col("idFile") == F.lit(run.file_id))
+    return _select_measures(t.readvc, corrections)
+
+
+def apply_extra_filter(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _extra_filter(t.readdr, _predicate(t, "READDR"))
+
+
+def number_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every account snapshot row numbered in the accounts' output order."""
+    t = Tables(spark, root)
+    return _number(t.readdr, ACCOUNTS.order)
+
+
+def read_source_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The latest month of the account source, with the configured predicate."""
+    t = Tables(spark, root)
+    month = t.readdr.agg(F.max("PERIODO_RIF")).first()[0]
+    return snapshot(t.readdr, month, _predicate(t, "READDR"))
+
+
+# --- counts and bookkeeping ------------------------------------------------
+
+def _predicates(t: Tables) -> dict:
+    return {code: cfg.predicate() for code, cfg in load_entity_configs(t.config_tables).items()}
+
+
+def count_correction_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return counts.count_correction_keys(t.reaex6, t.semaforo, previous_month(run_date(t)))
+
+
+def count_matching_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return counts.count_matching_rows(
+        t.reaex6, t.semaforo, t.reagdg, t.readdr, t.readvc, previous_month(run_date(t)), _predicates(t)
+    )
+
+
+def count_attribute_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return counts.count_attribute_rows(
+        t.reaex6, t.semaforo, t.reagdg, t.reaatn, t.readdr, t.reaatr,
+        previous_month(run_date(t)), _predicates(t),
+    )
+
+
+def summarize_file_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return counts.summarize_file_outcomes(t.reaex6, t.semaforo)
+
+
+def upsert_load_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Registry merged with every request that has an OK run, written and read back."""
+    t = Tables(spark, root)
+    loads = registry.loads_as_registry_rows(registry.successful_requests(t.semaforo, t.subprocess_log))
+    merged = registry.upsert_load_registry(t.registro_mensile, loads)
+    path = work_folder(spark, "registry")
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_durations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return registry.run_durations(t.subprocess_log)
