@@ -22,8 +22,9 @@ from importlib import resources
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfix.functions.periods import previous_month
-from ledgerfix.operators import counts, registry
+from ledgerfix.functions.periods import previous_month, previous_month_col
+from ledgerfix.operators import counts, registry, reports
+from ledgerfix.operators.measures import valid_measure_rows
 from ledgerfix.operators import decode as dec
 from ledgerfix.operators.accrual import derive_accrual_period as _derive_accrual
 from ledgerfix.operators.layouts import records_of_layout
@@ -42,6 +43,7 @@ from ledgerfix.sources.tables import scan_correction_file as _scan
 from ledgerfix.sources.workspace import work_folder
 from ledgerfix.specs import (
     ACCOUNT, ACCOUNT_ATTRIBUTES, ACCOUNTS, CUSTOMER, CUSTOMER_ATTRIBUTES, ENTITIES, KEY_LAYOUTS, MEASURE,
+    STATUS_OK,
 )
 
 
@@ -284,3 +286,72 @@ def upsert_load_registry(spark: SparkSession, root: str) -> DataFrame:
 def run_durations(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return registry.run_durations(t.subprocess_log)
+
+
+# --- reports ----------------------------------------------------------------
+
+def correction_key_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.correction_key_reconciliation(t.reaex6, t.semaforo, t.reagdg, t.readdr)
+
+
+def unmatched_correction_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.unmatched_correction_keys(t.reaex6, t.semaforo, t.reagdg)
+
+
+def stale_correction_records(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.stale_correction_records(t.reaex6, t.semaforo)
+
+
+def repeated_customer_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.repeated_customer_keys(t.reaex6, t.semaforo)
+
+
+def measure_correction_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.measure_correction_totals(valid_measure_rows(t.reaex6, t.semaforo))
+
+
+def backdated_measure_corrections(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.backdated_measure_corrections(valid_measure_rows(t.reaex6, t.semaforo))
+
+
+def orphan_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.orphan_customer_attributes(t.reaatn, t.reagdg)
+
+
+def orphan_account_attributes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.orphan_account_attributes(t.reaatr, t.readdr)
+
+
+def unknown_measure_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.unknown_measure_accounts(valid_measure_rows(t.reaex6, t.semaforo), t.readdr)
+
+
+def ok_customer_loads(t: Tables) -> DataFrame:
+    """(id, idFile, ref) of REAGDG requests whose load status is OK."""
+    outcomes = counts.summarize_file_outcomes(t.reaex6, t.semaforo)
+    ok = outcomes.where((F.col("tabella") == "REAGDG") & (F.col("status") == STATUS_OK)).select("id")
+    reqs = counts.distinct_requests(t.semaforo).select(
+        "id", "idFile", previous_month_col(F.to_date("ts_richiesta")).alias("ref")
+    )
+    return reqs.join(ok, "id", "left_semi")
+
+
+def customer_correction_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.customer_correction_history(
+        t.reaex6, ok_customer_loads(t), t.reagdg, _predicates(t).get("REAGDG")
+    )
+
+
+def correction_volume_by_bank(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.correction_volume_by_bank(t.reaex6, t.semaforo)
