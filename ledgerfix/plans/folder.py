@@ -17,6 +17,7 @@ The reference SQL of a job, where its result can be stated in SQL, sits in
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from importlib import resources
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -34,7 +35,9 @@ from ledgerfix.operators.select import join_parent_attributes, select_by_keys
 from ledgerfix.operators.select import select_corrected_measures as _select_measures
 from ledgerfix.operators.validate import find_malformed_records as _find_malformed
 from ledgerfix.operators.validate import malformed_reason
-from ledgerfix.plans import jobs
+from ledgerfix.plans import jobs, requests
+from ledgerfix.sources import jdbc
+from ledgerfix.sources.targets import read_target
 from ledgerfix.sources.config import apply_extra_filter as _extra_filter
 from ledgerfix.sources.config import load_entity_configs
 from ledgerfix.sources.snapshot import snapshot
@@ -43,7 +46,7 @@ from ledgerfix.sources.tables import scan_correction_file as _scan
 from ledgerfix.sources.workspace import work_folder
 from ledgerfix.specs import (
     ACCOUNT, ACCOUNT_ATTRIBUTES, ACCOUNTS, CUSTOMER, CUSTOMER_ATTRIBUTES, ENTITIES, KEY_LAYOUTS, MEASURE,
-    STATUS_OK,
+    LINEAGE_COLUMNS, MEASURE_ROW_COLUMNS, STATUS_OK,
 )
 
 
@@ -355,3 +358,92 @@ def customer_correction_history(spark: SparkSession, root: str) -> DataFrame:
 def correction_volume_by_bank(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.correction_volume_by_bank(t.reaex6, t.semaforo)
+
+
+# --- requests -----------------------------------------------------------------
+
+def _inputs(t: Tables) -> requests.Inputs:
+    configs = load_entity_configs(t.config_tables)
+    return requests.Inputs(
+        t.reaex6, t.semaforo, t.reagdg, t.reaatn, t.readdr, t.reaatr, t.readvc,
+        {code: cfg.additional_where for code, cfg in configs.items()},
+    )
+
+
+def folder_now(t: Tables) -> dt.datetime:
+    """The latest moment recorded in the folder: the "now" of replayed runs."""
+    a = t.semaforo.agg(F.max("ts_richiesta")).first()[0]
+    b = t.subprocess_log.agg(F.max("ts_inizio"), F.max("ts_fine")).first()
+    return max(x for x in (a, b[0], b[1]) if x is not None)
+
+
+def _targets(spark: SparkSession) -> dict[str, str]:
+    base = work_folder(spark, "targets")
+    return {code: f"{base}/{code.lower()}" for code in ENTITIES}
+
+
+def run_correction_request(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the most recent request, writing its target, run log and registry."""
+    t = Tables(spark, root)
+    req = latest_request_any(t)
+    as_of = t.semaforo.where(F.col("id") == req["id"]).select(F.to_date("ts_richiesta")).first()[0]
+    logs = work_folder(spark, "runlog")
+    return requests.run_correction_request(
+        spark, _inputs(t), t.subprocess_log, t.registro_mensile, int(req["id"]), as_of,
+        folder_now(t), _targets(spark), logs, work_folder(spark, "registry"),
+    )
+
+
+def process_request_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Runs every request of the folder, writing all targets and the registry."""
+    t = Tables(spark, root)
+    out = requests.process_request_queue(
+        _inputs(t), t.registro_mensile, _targets(spark), work_folder(spark, "registry")
+    )
+    path = work_folder(spark, "outcomes")
+    out.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Requests to run again, as of the latest moment recorded in the folder."""
+    t = Tables(spark, root)
+    return requests.resume_after_stop(t.semaforo, t.subprocess_log, folder_now(t))
+
+
+def write_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Loads every measure request into a fresh measures target and reads it back."""
+    t = Tables(spark, root)
+    target = work_folder(spark, "measures-target")
+    requests.load_measure_files(t.reaex6, t.semaforo, target)
+    return read_target(spark, target, measure_target_schema())
+
+
+def measure_target_schema():
+    from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
+
+    fields = []
+    for c in MEASURE_ROW_COLUMNS + ["PERIODO_COMP"] + LINEAGE_COLUMNS:
+        if c in ("BANCA", "PERIODO_RIF", "PERIODO_COMP"):
+            fields.append(StructField(c, IntegerType()))
+        elif c == "VALORE":
+            fields.append(StructField(c, DecimalType(24, 6)))
+        else:
+            fields.append(StructField(c, StringType()))
+    return StructType(fields)
+
+
+def append_measure_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Appends every passing measure load to an in-process Derby table and reads it back.
+
+    The embedded in-memory database is visible only to this Spark process;
+    on a cluster the same code takes the URL of a shared database.
+    """
+    t = Tables(spark, root)
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = requests.measure_loads(t.reaex6, t.semaforo)
+    jdbc.append_measures_jdbc(rows, url, "MEASURE_CORRECTIONS", batch_size=500, properties=props)
+    back = jdbc.read_table_jdbc(spark, url, "MEASURE_CORRECTIONS", props)
+    schema = {f.name: f.dataType for f in measure_target_schema().fields}
+    return back.select(*[F.col(c).cast(schema[c]).alias(c) for c in jdbc.MEASURE_TABLE_COLUMNS])
