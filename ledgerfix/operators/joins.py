@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Counts `df` and marks it for broadcast only when it has at most `max_rows`.
-
-    Beyond the bound the side is left to a shuffle join, where adaptive
-    execution splits skewed partitions. Returns the side and its row count.
+def broadcast_if_bounded(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None
+) -> tuple[DataFrame, int]:
+    """Marks `df` for broadcast only when it has at most `max_rows` rows.
+
+    The size is counted unless the caller already knows an upper bound
+    (`known_rows`). Beyond the bound the side is left to a shuffle join,
+    where adaptive execution splits skewed partitions. Returns the side and
+    its row count (or bound).
     """
-    n = df.count()
+    n = df.count() if known_rows is None else known_rows
     return (F.broadcast(df) if n <= max_rows else df), n
 
 

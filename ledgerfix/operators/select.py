@@ -23,13 +23,17 @@ def select_by_keys(
     key_columns: list[str] | tuple[str, ...],
     month: int | None = None,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    known_rows: int | None = None,
 ) -> DataFrame:
-    """Source rows whose key columns equal a key row (text compared exactly)."""
+    """Source rows whose key columns equal a key row (text compared exactly).
+
+    `known_rows` is an upper bound of the key count when the caller has one.
+    """
     key_columns = list(key_columns)
     if month is not None:
         source = source.where(F.col("PERIODO_RIF") == F.lit(month))
         keys = keys.where(F.col("PERIODO_RIF") == F.lit(month))
-    side, _ = broadcast_if_bounded(keys.select(*key_columns), max_rows)
+    side, _ = broadcast_if_bounded(keys.select(*key_columns), max_rows, known_rows)
     return source.join(side, on=key_columns, how="left_semi").select(*source.columns)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfix.functions.periods import previous_month, previous_month_col
-from ledgerfix.operators import counts, registry, reports
+from ledgerfix.operators import counts, links, registry, reports
 from ledgerfix.operators.measures import valid_measure_rows
 from ledgerfix.operators import decode as dec
 from ledgerfix.operators.accrual import derive_accrual_period as _derive_accrual
@@ -447,3 +447,28 @@ def append_measure_corrections(spark: SparkSession, root: str) -> DataFrame:
     back = jdbc.read_table_jdbc(spark, url, "MEASURE_CORRECTIONS", props)
     schema = {f.name: f.dataType for f in measure_target_schema().fields}
     return back.select(*[F.col(c).cast(schema[c]).alias(c) for c in jdbc.MEASURE_TABLE_COLUMNS])
+
+
+def jobs_with_reference_sql() -> list[str]:
+    """Names of the jobs of this module that have reference SQL."""
+    folder_sql = resources.files("ledgerfix.plans").joinpath("sql")
+    names = sorted(p.name[:-4] for p in folder_sql.iterdir() if p.name.endswith(".sql"))
+    return [n for n in names if callable(globals().get(n))]
+
+
+# --- customer links -------------------------------------------------------------
+
+def latest_customer_month(t: Tables) -> int:
+    return t.reagdg.agg(F.max("PERIODO_RIF")).first()[0]
+
+
+def resolve_prevailing_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Chains of prevailing-customer links of the latest customer month."""
+    t = Tables(spark, root)
+    return links.resolve_prevailing_customers(t.reagdg, latest_customer_month(t))
+
+
+def customer_link_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Linked customer groups of the latest customer month."""
+    t = Tables(spark, root)
+    return links.customer_link_groups(t.reagdg, latest_customer_month(t))

@@ -127,7 +127,9 @@ def correct_master(
         template = out.withColumn("ROW_N", F.lit(0).cast("long"))
         return _finish(status, stamp_lineage(template, run.file_id, run.process_id), profile)
     keys = decode_keys(records, KEY_LAYOUTS[entity.layout], keep=())
-    selected = select_by_keys(source, keys, entity.key, month=ref, max_rows=max_rows)
+    # The eligible record count bounds the key count, so no extra count is needed.
+    selected = select_by_keys(source, keys, entity.key, month=ref, max_rows=max_rows,
+                              known_rows=profile.eligible)
     selected = apply_extra_filter(selected, predicate)
     out = selected.select(*entity.columns, F.lit(run.competence).cast("int").alias("num_competenza"))
     numbered = number_rows(out, entity.order)
@@ -157,7 +159,8 @@ def correct_attributes(
         )
         return _finish(status, stamp_lineage(template, run.file_id, run.process_id), profile)
     keys = decode_keys(records, KEY_LAYOUTS[parent.layout], keep=())
-    parents = select_by_keys(parents_source, keys, parent.key, month=ref, max_rows=max_rows)
+    parents = select_by_keys(parents_source, keys, parent.key, month=ref, max_rows=max_rows,
+                             known_rows=profile.eligible)
     if isinstance(predicate, str):
         predicate = F.expr(predicate) if predicate.strip() else None
     joined = join_parent_attributes(attributes, parents, entity.parent_key, predicate)
