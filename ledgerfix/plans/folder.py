@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfix.functions.periods import previous_month, previous_month_col
-from ledgerfix.operators import counts, links, registry, reports
+from ledgerfix.operators import anomalies, apply, counts, links, rating, registry, reports, sampling, sketches
 from ledgerfix.operators.measures import valid_measure_rows
 from ledgerfix.operators import decode as dec
 from ledgerfix.operators.accrual import derive_accrual_period as _derive_accrual
@@ -35,7 +35,7 @@ from ledgerfix.operators.select import join_parent_attributes, select_by_keys
 from ledgerfix.operators.select import select_corrected_measures as _select_measures
 from ledgerfix.operators.validate import find_malformed_records as _find_malformed
 from ledgerfix.operators.validate import malformed_reason
-from ledgerfix.plans import jobs, requests
+from ledgerfix.plans import jobs, merge, requests
 from ledgerfix.sources import jdbc
 from ledgerfix.sources.targets import read_target
 from ledgerfix.sources.config import apply_extra_filter as _extra_filter
@@ -472,3 +472,66 @@ def customer_link_groups(spark: SparkSession, root: str) -> DataFrame:
     """Linked customer groups of the latest customer month."""
     t = Tables(spark, root)
     return links.customer_link_groups(t.reagdg, latest_customer_month(t))
+
+
+# --- summaries, samples and models ------------------------------------------
+
+def approx_distinct_keys_per_file(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sketches.approx_distinct_keys_per_file(t.reaex6, t.semaforo)
+
+
+def approx_correction_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sketches.approx_correction_value_quantiles(valid_measure_rows(t.reaex6, t.semaforo))
+
+
+def approx_heavy_files(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sketches.approx_heavy_files(t.reaex6)
+
+
+def approx_distinct_corrected_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sketches.approx_distinct_corrected_accounts(valid_measure_rows(t.reaex6, t.semaforo))
+
+
+REVIEW_SEED = 20250101
+
+
+def sample_records_for_review(spark: SparkSession, root: str) -> DataFrame:
+    """One percent of every file's records, drawn with a fixed seed."""
+    t = Tables(spark, root)
+    return sampling.sample_records_for_review(t.reaex6, REVIEW_SEED)
+
+
+def impute_rating_class(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return rating.impute_rating_class(t.reagdg)
+
+
+def score_measure_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return anomalies.score_measure_anomalies(valid_measure_rows(t.reaex6, t.semaforo), t.readvc)
+
+
+def measure_corrections_by_request(t: Tables) -> DataFrame:
+    """Valid measure rows of every file, tagged with the file's latest READVC request id."""
+    latest = (
+        t.semaforo.where(F.col("tabella") == "READVC")
+        .groupBy("idFile").agg(F.max("id").alias("request_id"))
+    )
+    return valid_measure_rows(t.reaex6, t.semaforo).join(latest, "idFile")
+
+
+def apply_measure_corrections(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return apply.apply_measure_corrections(measure_corrections_by_request(t), t.readvc)
+
+
+def merge_into_monthly_masters(spark: SparkSession, root: str) -> DataFrame:
+    """Merges every OK load into fresh copies of the four master snapshots."""
+    t = Tables(spark, root)
+    base = work_folder(spark, "merged")
+    targets = {code: f"{base}/{code.lower()}" for code in ("REAGDG", "READDR", "REAATN", "REAATR")}
+    return merge.merge_into_monthly_masters(_inputs(t), targets)
