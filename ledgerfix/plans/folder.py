@@ -37,6 +37,8 @@ from ledgerfix.operators.validate import find_malformed_records as _find_malform
 from ledgerfix.operators.validate import malformed_reason
 from ledgerfix.plans import jobs, merge, requests
 from ledgerfix.sources import jdbc
+from ledgerfix.streaming import requests as st_requests
+from ledgerfix.streaming import staging as st_staging
 from ledgerfix.sources.targets import read_target
 from ledgerfix.sources.config import apply_extra_filter as _extra_filter
 from ledgerfix.sources.config import load_entity_configs
@@ -535,3 +537,59 @@ def merge_into_monthly_masters(spark: SparkSession, root: str) -> DataFrame:
     base = work_folder(spark, "merged")
     targets = {code: f"{base}/{code.lower()}" for code in ("REAGDG", "READDR", "REAATN", "REAATR")}
     return merge.merge_into_monthly_masters(_inputs(t), targets)
+
+
+# --- streams -------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = work_folder(spark, purpose)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def _table_stream(spark: SparkSession, t: Tables, name: str, schema) -> DataFrame:
+    return st_staging.read_table_stream(spark, t.path(name), schema)
+
+
+def stream_measure_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the staging table through the measure decoder until it is drained."""
+    t = Tables(spark, root)
+    out, chk = _stream_folders(spark, "stream-measures")
+    q = st_staging.stream_measure_corrections(
+        st_staging.read_staging_stream(spark, t.path("reaex6")), t.semaforo, out, chk)
+    q.awaitTermination()
+    return st_staging.delivered_measure_corrections(spark, out)
+
+
+def stream_file_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, chk = _stream_folders(spark, "stream-counts")
+    q = st_staging.stream_file_record_counts(st_staging.read_staging_stream(spark, t.path("reaex6")), out, chk)
+    q.awaitTermination()
+    return st_staging.current_file_record_counts(spark, out)
+
+
+def stream_malformed_alerts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, chk = _stream_folders(spark, "stream-alerts")
+    q = st_staging.stream_malformed_alerts(
+        st_staging.read_staging_stream(spark, t.path("reaex6")), t.semaforo, out, chk)
+    q.awaitTermination()
+    return st_staging.read_alerts(spark, out)
+
+
+def stream_registry_updates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, chk = _stream_folders(spark, "stream-registry")
+    runs = _table_stream(spark, t, "subprocess_log", t.subprocess_log.schema)
+    q = st_requests.stream_registry_updates(runs, t.semaforo, t.registro_mensile, out, chk)
+    q.awaitTermination()
+    return st_requests.current_registry(spark, out, t.registro_mensile)
+
+
+def stream_requests_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out, chk = _stream_folders(spark, "stream-hourly")
+    reqs = _table_stream(spark, t, "semaforo", t.semaforo.schema)
+    q = st_requests.stream_requests_per_hour(reqs, out, chk)
+    q.awaitTermination()
+    return st_requests.current_requests_per_hour(spark, out)
