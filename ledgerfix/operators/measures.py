@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfix.operators.accrual import derive_accrual_period
-from ledgerfix.operators.decode import type_measure_records
+from ledgerfix.operators.decode import measure_row_columns
 from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from ledgerfix.operators.layouts import records_of_layout
 from ledgerfix.operators.validate import malformed_reason
@@ -34,7 +34,18 @@ def valid_measure_rows(
     staging: DataFrame, requests: DataFrame, amount_type: str = AMOUNT_TYPE,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """(idFile, 14 typed columns, PERIODO_COMP) of every passing measure file."""
-    files, _ = broadcast_if_bounded(passing_measure_files(staging, requests, max_rows), max_rows)
-    recs = staging.join(files, "idFile", "left_semi")
-    return derive_accrual_period(type_measure_records(recs, amount_type))
+    """(idFile, 14 typed columns, PERIODO_COMP) of every passing measure file.
+
+    Decoding the payload is the costly part, so every record is decoded and
+    checked once, in one projection, and the result is pinned with a
+    reliable checkpoint; the file verdicts and the rows both read it.
+    """
+    recs = records_of_layout(staging, requests, MEASURE, max_rows)
+    decoded = recs.select(
+        "idFile", malformed_reason(MEASURE).isNotNull().alias("__bad"), *measure_row_columns(amount_type)
+    ).checkpoint(eager=True)
+    passing = decoded.groupBy("idFile").agg(F.max("__bad").alias("__bad")).where(~F.col("__bad"))
+    # At most one row per requested file.
+    files, _ = broadcast_if_bounded(passing.select("idFile"), max_rows, known_rows=requests.count())
+    rows = decoded.join(files, "idFile", "left_semi").drop("__bad")
+    return derive_accrual_period(rows)

@@ -1,0 +1,20 @@
+"""Keeping CPU-heavy decoding spread over the cluster.
+
+Decoding payloads costs tens of microseconds per record, far more than
+reading it. When a scan yields fewer partitions than the cluster has task
+slots (a small or unsplittable input), the records are dealt round-robin to
+as many partitions as there are slots before decoding. A large input already
+has at least that many splits and is left as it is, so no shuffle is added
+at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_decoding(df: DataFrame) -> DataFrame:
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
