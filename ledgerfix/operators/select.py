@@ -96,3 +96,14 @@ def select_corrected_measures(
     side, _ = broadcast_if_bounded(keys, max_rows)
     matched = measure_source_keys(measures).join(side, on=on, how="left_semi")
     return matched.select(*measures.columns)
+
+
+def lookup_by_key(df: DataFrame, key_values: dict[str, object]) -> DataFrame:
+    """Rows of one composite key: an AND of equalities, pushed to the scan.
+
+    A null key value matches nothing, as in SQL.
+    """
+    cond = F.lit(True)
+    for column, value in key_values.items():
+        cond = cond & (F.col(column) == F.lit(value))
+    return df.where(cond)

@@ -47,7 +47,7 @@ from ledgerfix.sources.tables import Tables
 from ledgerfix.sources.tables import scan_correction_file as _scan
 from ledgerfix.sources.workspace import work_folder
 from ledgerfix.specs import (
-    ACCOUNT, ACCOUNT_ATTRIBUTES, ACCOUNTS, CUSTOMER, CUSTOMER_ATTRIBUTES, ENTITIES, KEY_LAYOUTS, MEASURE,
+    ACCOUNT, ACCOUNT_ATTRIBUTES, ACCOUNTS, CUSTOMER, CUSTOMER_ATTRIBUTES, CUSTOMERS, ENTITIES, KEY_LAYOUTS, MEASURE,
     LINEAGE_COLUMNS, MEASURE_ROW_COLUMNS, STATUS_OK,
 )
 
@@ -194,6 +194,14 @@ def stamp_lineage(spark: SparkSession, root: str) -> DataFrame:
     return _stamp(rows.drop("idFile"), run.file_id, run.process_id)
 
 
+def select_corrected_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows named for last month by the most recent REAGDG request's file."""
+    t = Tables(spark, root)
+    run = _run_for(t, "REAGDG")
+    keys = dec.decode_customer_keys(_scan(t.reaex6, run.file_id))
+    return select_by_keys(t.reagdg, keys, list(CUSTOMERS.key), month=run.reference_month)
+
+
 def select_corrected_accounts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     run = _run_for(t, "READDR")
