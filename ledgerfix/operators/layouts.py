@@ -49,7 +49,7 @@ def records_of_layout(
 ) -> DataFrame:
     """Staging records of every file requested with `layout`, repeats kept."""
     files, _ = broadcast_if_bounded(files_of_layout(requests, layout), max_rows)
-    return spread_for_decoding(staging.join(files, "idFile", "left_semi"))
+    return spread_for_decoding(staging.join(files, "idFile", "left_semi"), staging)
 
 
 def records_with_layouts(
@@ -57,4 +57,4 @@ def records_with_layouts(
 ) -> DataFrame:
     """Staging records paired with each layout their file is requested with."""
     layouts, _ = broadcast_if_bounded(file_layouts(requests), max_rows)
-    return spread_for_decoding(staging.join(layouts, "idFile", "inner"))
+    return spread_for_decoding(staging.join(layouts, "idFile", "inner"), staging)

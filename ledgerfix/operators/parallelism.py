@@ -13,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_for_decoding(df: DataFrame) -> DataFrame:
+def spread_for_decoding(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """`df`, dealt over all task slots when `scan` (its input) has fewer splits.
+
+    Counting the splits of a plain scan only lists files; nothing is read.
+    """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    splits = (scan if scan is not None else df).rdd.getNumPartitions()
+    return df.repartition(slots) if splits < slots else df

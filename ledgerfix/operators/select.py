@@ -42,16 +42,25 @@ def join_parent_attributes(
     parents: DataFrame,
     parent_key: list[str] | tuple[str, ...],
     predicate: Column | None = None,
+    parent_keys_bound: int | None = None,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Every attribute of the parents, one row per (attribute, parent row) pair.
 
     Attributes without a parent are dropped. The value date DATA_VA is the
     parent's. With a predicate, it is evaluated on the joined row, where the
-    parent's other columns are visible too. Adaptive execution picks a
-    broadcast at run time when the selected parents turn out small.
+    parent's other columns are visible too.
+
+    When the number of distinct parent keys has a known bound under
+    `max_rows` (a file's eligible key count bounds it), the attribute table
+    is first cut down by a broadcast semi join on those keys, so the large
+    attribute table is never shuffled for one file's parents.
     """
     parent_key = list(parent_key)
     attr_cols = attributes.columns
+    if parent_keys_bound is not None and parent_keys_bound <= max_rows:
+        keys = F.broadcast(parents.select(*parent_key).distinct())
+        attributes = attributes.join(keys, parent_key, "left_semi")
     if predicate is None:
         side = parents.select(*parent_key, "DATA_VA")
         return attributes.join(side, parent_key, "inner").select(*attr_cols, "DATA_VA")

@@ -163,7 +163,9 @@ def correct_attributes(
                              known_rows=profile.eligible)
     if isinstance(predicate, str):
         predicate = F.expr(predicate) if predicate.strip() else None
-    joined = join_parent_attributes(attributes, parents, entity.parent_key, predicate)
+    # Distinct parent keys are at most the file's eligible records.
+    joined = join_parent_attributes(attributes, parents, entity.parent_key, predicate,
+                                    parent_keys_bound=profile.eligible, max_rows=max_rows)
     out = joined.select(*cols, comp, "DATA_VA")
     numbered = number_rows(out, entity.order).select(*cols, "num_competenza", "ROW_N", "DATA_VA")
     return _finish(status, stamp_lineage(numbered, run.file_id, run.process_id), profile)
