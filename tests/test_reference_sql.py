@@ -10,9 +10,9 @@ from tests.conftest import as_bag, data_dir, duck
 NAMES = folder.jobs_with_reference_sql()
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, name):
-    scale = "sf0.001"
+def test_job_matches_reference_sql(spark, name, scale):
     df = getattr(folder, name)(spark, data_dir(scale))
     got_cols = df.columns
     got = as_bag(df.collect())
