@@ -42,10 +42,25 @@ def history_stats(measures: DataFrame) -> DataFrame:
     )
 
 
+def corrected_sources(measures: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Source measure rows whose 12-column key some correction names.
+
+    Only these rows carry history for the corrections, so the source is cut
+    down by a semi join before anything is aggregated.
+    """
+    keys = corrections.select(
+        F.col("BANCA").alias("__bank"),
+        *[F.col(c).alias(s) for s, c in MEASURE_KEY_TO_CORRECTION.items() if s != "BANCA"],
+    ).distinct()
+    on = ["__bank"] + [s for s in MEASURE_KEY_TO_CORRECTION if s != "BANCA"]
+    src = measures.withColumn("__bank", integer_from_text(F.col("BANCA")))
+    return src.join(keys, on, "left_semi").drop("__bank")
+
+
 def score_measure_anomalies(valid_rows: DataFrame, measures: DataFrame) -> DataFrame:
     """Each valid correction with its history's mean and deviation and its z-score."""
     keys = list(MEASURE_KEY_TO_CORRECTION.values())
-    stats = history_stats(measures)
+    stats = history_stats(corrected_sources(measures, valid_rows))
     joined = valid_rows.join(stats, keys, "left")
     n = F.coalesce(F.col("history_n"), F.lit(0))
     mean = F.col("__s") / n
@@ -60,9 +75,5 @@ def score_measure_anomalies(valid_rows: DataFrame, measures: DataFrame) -> DataF
         F.when(n > 1, std).alias("history_std"),
         F.when((n > 1) & (std > 0), z).alias("z_score"),
     )
-    return out.withColumn(
-        "anomalous",
-        F.when(F.col("history_n") == 0, F.lit(True))
-        .when(F.col("z_score").isNull(), F.lit(False))
-        .otherwise(F.abs(F.col("z_score")) > F.lit(Z_THRESHOLD)),
-    )
+    # Without two history values (or with a flat history) there is no score.
+    return out.withColumn("anomalous", F.abs(F.col("z_score")) > F.lit(Z_THRESHOLD))

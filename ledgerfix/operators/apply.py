@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfix.functions.periods import month_index
+from ledgerfix.operators.anomalies import corrected_sources
 from ledgerfix.functions.text import integer_from_text
 from ledgerfix.specs import MEASURE_KEY_TO_CORRECTION, MEASURE_SOURCE_COLUMNS, SLOT_COLUMNS
 
@@ -35,6 +36,7 @@ def apply_measure_corrections(corrections: DataFrame, measures: DataFrame) -> Da
     `corrected_slots`, the number of slots replaced in the row.
     """
     keys = list(MEASURE_KEY_TO_CORRECTION.values())
+    measures = corrected_sources(measures, corrections)
     src = measures.select(
         *MEASURE_SOURCE_COLUMNS, integer_from_text(F.col("BANCA")).alias("__bank"),
         *[F.col(s).alias(f"__{c}") for s, c in MEASURE_KEY_TO_CORRECTION.items() if s != "BANCA"],

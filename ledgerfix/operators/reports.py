@@ -61,7 +61,7 @@ def correction_key_reconciliation(
         src_keys = source.select(*key)
         distinct_n = eligible.groupBy("idFile").agg(F.count(F.lit(1)).alias("distinct_keys"))
         unknown = (
-            eligible.join(src_keys.distinct(), key, "left_anti")
+            eligible.join(src_keys, key, "left_anti")
             .groupBy("idFile").agg(F.count(F.lit(1)).alias("unknown_keys"))
         )
         matched = (
