@@ -1,27 +1,56 @@
-"""Join helpers that broadcast only sides whose size has been checked."""
+"""Join helpers that broadcast only sides whose size has been checked.
+
+A broadcast copies the side to every executor, so its cost grows with the
+cluster. The check bounds the estimated bytes of the side: its row count
+(counted, or a bound the caller already knows) times an estimated row width
+taken from the schema. Beyond the bound the join is left to a shuffle, where
+adaptive execution splits skewed partitions.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType, DateType, DecimalType, IntegerType, LongType, StringType, StructType, TimestampNTZType,
+    TimestampType,
+)
 
-# Largest number of rows a derived side may have to be broadcast. Key and
-# file-id tables below this are a few tens of MB at most.
+# Largest estimated size of a side that may be broadcast.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Largest number of rows of a broadcast side, whatever their width.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Per-value size estimates; text keys in this domain are short codes.
+_WIDTH = {StringType: 40, IntegerType: 4, DateType: 4, LongType: 8, TimestampType: 8,
+          TimestampNTZType: 8, BooleanType: 1, DecimalType: 16}
+_ROW_OVERHEAD = 16
+
+
+def estimated_row_bytes(schema: StructType) -> int:
+    return _ROW_OVERHEAD + sum(_WIDTH.get(type(f.dataType), 32) for f in schema.fields)
+
+
+def fits_broadcast(
+    rows: int, schema: StructType, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> bool:
+    """True when `rows` rows of `schema` are small enough to broadcast."""
+    return rows <= max_rows and rows * estimated_row_bytes(schema) <= max_bytes
+
 
 def broadcast_if_bounded(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, known_rows: int | None = None
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    known_rows: int | None = None,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> tuple[DataFrame, int]:
-    """Marks `df` for broadcast only when it has at most `max_rows` rows.
+    """Marks `df` for broadcast only when its estimated size is within bounds.
 
-    The size is counted unless the caller already knows an upper bound
-    (`known_rows`). Beyond the bound the side is left to a shuffle join,
-    where adaptive execution splits skewed partitions. Returns the side and
-    its row count (or bound).
+    The rows are counted unless the caller knows an upper bound
+    (`known_rows`). Returns the side and its row count (or bound).
     """
     n = df.count() if known_rows is None else known_rows
-    return (F.broadcast(df) if n <= max_rows else df), n
+    return (F.broadcast(df) if fits_broadcast(n, df.schema, max_rows, max_bytes) else df), n
 
 
 def semi_join_bounded(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfix.functions.text import integer_from_text
-from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
+from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, fits_broadcast
 from ledgerfix.specs import MEASURE_KEY_TO_CORRECTION
 
 
@@ -58,9 +58,9 @@ def join_parent_attributes(
     """
     parent_key = list(parent_key)
     attr_cols = attributes.columns
-    if parent_keys_bound is not None and parent_keys_bound <= max_rows:
-        keys = F.broadcast(parents.select(*parent_key).distinct())
-        attributes = attributes.join(keys, parent_key, "left_semi")
+    keys = parents.select(*parent_key).distinct()
+    if parent_keys_bound is not None and fits_broadcast(parent_keys_bound, keys.schema, max_rows):
+        attributes = attributes.join(F.broadcast(keys), parent_key, "left_semi")
     if predicate is None:
         side = parents.select(*parent_key, "DATA_VA")
         return attributes.join(side, parent_key, "inner").select(*attr_cols, "DATA_VA")
