@@ -116,3 +116,42 @@ def lookup_by_key(df: DataFrame, key_values: dict[str, object]) -> DataFrame:
     for column, value in key_values.items():
         cond = cond & (F.col(column) == F.lit(value))
     return df.where(cond)
+
+
+def filter_reference_period(keys: DataFrame, as_of) -> DataFrame:
+    """Decoded keys of the calendar month before `as_of`; other months and
+    undecodable months are dropped silently. Not used for measures."""
+    from ledgerfix.functions.periods import previous_month
+
+    return keys.where(F.col("PERIODO_RIF") == F.lit(previous_month(as_of)))
+
+
+def project_entity(df: DataFrame, columns: list[str] | tuple[str, ...], accrual_period: int) -> DataFrame:
+    """The entity's output columns plus the constant accrual month num_competenza."""
+    return df.select(*columns, F.lit(accrual_period).cast("int").alias("num_competenza"))
+
+
+def select_corrected_customers(customers: DataFrame, keys: DataFrame, month: int | None = None,
+                               known_rows: int | None = None) -> DataFrame:
+    """Customer rows whose (BANCA, NDG, PERIODO_RIF) is listed in `keys`."""
+    return select_by_keys(customers, keys, ["BANCA", "NDG", "PERIODO_RIF"], month=month, known_rows=known_rows)
+
+
+def select_corrected_accounts(accounts: DataFrame, keys: DataFrame, month: int | None = None,
+                              known_rows: int | None = None) -> DataFrame:
+    """Account rows whose (BANCA, COD_UO, NUM_PARTITA, PERIODO_RIF) is listed in `keys`."""
+    return select_by_keys(accounts, keys, ["BANCA", "COD_UO", "NUM_PARTITA", "PERIODO_RIF"], month=month,
+                          known_rows=known_rows)
+
+
+def join_customer_attributes(attributes: DataFrame, parents: DataFrame, predicate: Column | None = None,
+                             parent_keys_bound: int | None = None) -> DataFrame:
+    """Every attribute of the selected customers, with the parent's DATA_VA."""
+    return join_parent_attributes(attributes, parents, ["BANCA", "NDG"], predicate, parent_keys_bound)
+
+
+def join_account_attributes(attributes: DataFrame, parents: DataFrame, predicate: Column | None = None,
+                            parent_keys_bound: int | None = None) -> DataFrame:
+    """Every attribute of the selected accounts, with the parent's DATA_VA."""
+    return join_parent_attributes(attributes, parents, ["BANCA", "COD_UO", "NUM_PARTITA"], predicate,
+                                  parent_keys_bound)

@@ -31,7 +31,8 @@ from ledgerfix.operators.accrual import derive_accrual_period as _derive_accrual
 from ledgerfix.operators.layouts import records_of_layout
 from ledgerfix.operators.lineage import stamp_lineage as _stamp
 from ledgerfix.operators.numbering import number_rows as _number
-from ledgerfix.operators.select import join_parent_attributes, select_by_keys
+from ledgerfix.operators import select as sel
+from ledgerfix.operators.select import select_by_keys
 from ledgerfix.operators.select import select_corrected_measures as _select_measures
 from ledgerfix.operators.validate import find_malformed_records as _find_malformed
 from ledgerfix.operators.validate import malformed_reason
@@ -47,7 +48,7 @@ from ledgerfix.sources.tables import Tables
 from ledgerfix.sources.tables import scan_correction_file as _scan
 from ledgerfix.sources.workspace import work_folder
 from ledgerfix.specs import (
-    ACCOUNT, ACCOUNT_ATTRIBUTES, ACCOUNTS, CUSTOMER, CUSTOMER_ATTRIBUTES, CUSTOMERS, ENTITIES, KEY_LAYOUTS, MEASURE,
+    ACCOUNT, ACCOUNTS, CUSTOMER, ENTITIES, KEY_LAYOUTS, MEASURE,
     LINEAGE_COLUMNS, MEASURE_ROW_COLUMNS, STATUS_OK,
 )
 
@@ -176,9 +177,8 @@ def typed_measure_rows(t: Tables) -> DataFrame:
 def filter_reference_period(spark: SparkSession, root: str) -> DataFrame:
     """Customer keys of the month before the run date."""
     t = Tables(spark, root)
-    ref = previous_month(run_date(t))
     keys = dec.decode_customer_keys(records_of_layout(t.reaex6, t.semaforo, CUSTOMER))
-    return keys.where(F.col("PERIODO_RIF") == F.lit(ref))
+    return sel.filter_reference_period(keys, run_date(t))
 
 
 def derive_accrual_period(spark: SparkSession, root: str) -> DataFrame:
@@ -199,14 +199,14 @@ def select_corrected_customers(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     run = _run_for(t, "REAGDG")
     keys = dec.decode_customer_keys(_scan(t.reaex6, run.file_id))
-    return select_by_keys(t.reagdg, keys, list(CUSTOMERS.key), month=run.reference_month)
+    return sel.select_corrected_customers(t.reagdg, keys, month=run.reference_month)
 
 
 def select_corrected_accounts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     run = _run_for(t, "READDR")
     keys = dec.decode_account_keys(_scan(t.reaex6, run.file_id))
-    return select_by_keys(t.readdr, keys, list(ACCOUNTS.key), month=run.reference_month)
+    return sel.select_corrected_accounts(t.readdr, keys, month=run.reference_month)
 
 
 def _selected_parents(t: Tables, code: str) -> tuple[DataFrame, jobs.CorrectionRun]:
@@ -220,13 +220,13 @@ def _selected_parents(t: Tables, code: str) -> tuple[DataFrame, jobs.CorrectionR
 def join_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     parents, _ = _selected_parents(t, "REAATN")
-    return join_parent_attributes(t.reaatn, parents, CUSTOMER_ATTRIBUTES.parent_key)
+    return sel.join_customer_attributes(t.reaatn, parents)
 
 
 def join_account_attributes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     parents, _ = _selected_parents(t, "REAATR")
-    return join_parent_attributes(t.reaatr, parents, ACCOUNT_ATTRIBUTES.parent_key)
+    return sel.join_account_attributes(t.reaatr, parents)
 
 
 def select_corrected_measures(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,9 @@ from ledgerfix.operators.decode import decode_keys, type_measure_records
 from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS
 from ledgerfix.operators.lineage import stamp_lineage
 from ledgerfix.operators.numbering import number_rows
-from ledgerfix.operators.select import join_parent_attributes, select_by_keys, select_corrected_measures
+from ledgerfix.operators.select import (
+    join_parent_attributes, project_entity, select_by_keys, select_corrected_measures,
+)
 from ledgerfix.operators.validate import malformed_reason
 from ledgerfix.sources.config import apply_extra_filter
 from ledgerfix.sources.tables import scan_correction_file
@@ -131,7 +133,7 @@ def correct_master(
     selected = select_by_keys(source, keys, entity.key, month=ref, max_rows=max_rows,
                               known_rows=profile.eligible)
     selected = apply_extra_filter(selected, predicate)
-    out = selected.select(*entity.columns, F.lit(run.competence).cast("int").alias("num_competenza"))
+    out = project_entity(selected, entity.columns, run.competence)
     numbered = number_rows(out, entity.order)
     return _finish(status, stamp_lineage(numbered, run.file_id, run.process_id), profile)
 
