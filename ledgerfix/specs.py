@@ -1,7 +1,7 @@
 """Static description of the data: record layouts, entities and columns.
 
-Column names keep the source's upper case because they are the data
-contract shared with the masters and the targets.
+Column names keep the source's upper case because they are the names the
+masters and the targets use.
 """
 
 from __future__ import annotations
