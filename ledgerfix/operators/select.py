@@ -2,10 +2,9 @@
 
 A predicate with one OR branch per key record grows with the file and cannot
 be planned well. Here the keys of a file are a table and the selection is a
-left semi join: repeated keys
-never repeat rows, unknown keys yield nothing, repeated source rows stay
-repeated. The month is also put on the source as a literal so the scan
-prunes to one snapshot.
+left semi join: repeated keys never repeat rows, unknown keys yield nothing,
+repeated source rows stay repeated. The month is also put on the source as a
+literal so the scan prunes to one snapshot.
 """
 
 from __future__ import annotations
