@@ -211,3 +211,36 @@ def correction_volume_by_bank(
     return per_file.groupBy("layout", "BANCA").agg(
         F.sum("records").cast("long").alias("records"), F.count(F.lit(1)).alias("files")
     )
+
+
+def repeated_customer_rows(customers: DataFrame) -> DataFrame:
+    """Customer keys stored more than once in a month of the customer source.
+
+    A correction re-extracts every stored copy, so these keys load more than
+    one row. Per (BANCA, NDG, PERIODO_RIF): rows, exact copies (rows beyond
+    the distinct ones), distinct load dates and the latest load date.
+    """
+    key = list(CUSTOMERS.key)
+    per_row = customers.groupBy(*customers.columns).agg(F.count(F.lit(1)).alias("__n"))
+    return (
+        per_row.groupBy(*key)
+        .agg(
+            F.sum("__n").cast("long").alias("rows"),
+            (F.sum("__n") - F.count(F.lit(1))).cast("long").alias("exact_copies"),
+            F.count_distinct("DATA_INS").alias("load_dates"),
+            F.max("DATA_INS").alias("last_load"),
+        )
+        .where(F.col("rows") > 1)
+    )
+
+
+def registry_duplicate_keys(registry: DataFrame) -> DataFrame:
+    """Load registry keys stored more than once, with their smallest and largest trigger ids."""
+    from ledgerfix.operators.registry import REGISTRY_KEY
+
+    return (
+        registry.groupBy(*REGISTRY_KEY)
+        .agg(F.count(F.lit(1)).alias("n"), F.min("semaforo_id").alias("min_semaforo_id"),
+             F.max("semaforo_id").alias("max_semaforo_id"))
+        .where(F.col("n") > 1)
+    )

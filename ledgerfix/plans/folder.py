@@ -601,3 +601,13 @@ def stream_requests_per_hour(spark: SparkSession, root: str) -> DataFrame:
     q = st_requests.stream_requests_per_hour(reqs, out, chk)
     q.awaitTermination()
     return st_requests.current_requests_per_hour(spark, out)
+
+
+def repeated_customer_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.repeated_customer_rows(t.reagdg)
+
+
+def registry_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.registry_duplicate_keys(t.registro_mensile)
