@@ -86,3 +86,16 @@ def test_rating_is_monotone_and_mostly_right(spark):
     right = sum(r.predicted_class == r.CLASSE_UNICA_RATING for r in labelled)
     assert right >= 0.9 * len(labelled)
     assert t.reagdg.where(F.col("PD_MEDIA").isNotNull()).count() == impute_rating_class(t.reagdg).count()
+
+
+def test_rating_model_holds_on_months_it_never_saw(spark):
+    from ledgerfix.operators.rating import fit_rating_model
+
+    t = tables(spark)
+    train = t.reagdg.where(F.col("PERIODO_RIF") <= 202506)
+    held_out = t.reagdg.where((F.col("PERIODO_RIF") > 202506) & F.col("CLASSE_UNICA_RATING").isNotNull()
+                              & F.col("PD_MEDIA").isNotNull())
+    model = fit_rating_model(train)
+    scored = model.predict(held_out).select("CLASSE_UNICA_RATING", "predicted_class").collect()
+    right = sum(r.CLASSE_UNICA_RATING == r.predicted_class for r in scored)
+    assert scored and right >= 0.9 * len(scored)
