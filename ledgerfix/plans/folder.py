@@ -96,30 +96,36 @@ def scan_correction_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_request_any(tables: Tables) -> Row:
+    """The most recent load request of any table."""
     return tables.semaforo.orderBy(F.col("id").desc()).select("id", "idFile").first()
 
 
 def decode_customer_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Bank, customer number and month of every record of every customer-layout file."""
     t = Tables(spark, root)
     return dec.decode_customer_keys(records_of_layout(t.reaex6, t.semaforo, CUSTOMER))
 
 
 def decode_account_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Bank, branch, account number and month of every record of every account-layout file."""
     t = Tables(spark, root)
     return dec.decode_account_keys(records_of_layout(t.reaex6, t.semaforo, ACCOUNT))
 
 
 def decode_measure_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Integer bank, branch and account number of every record of every measure file."""
     t = Tables(spark, root)
     return dec.decode_measure_keys(records_of_layout(t.reaex6, t.semaforo, MEASURE))
 
 
 def extract_measure_payload(spark: SparkSession, root: str) -> DataFrame:
+    """The eleven payload texts of every record of every measure file."""
     t = Tables(spark, root)
     return dec.extract_measure_payload(records_of_layout(t.reaex6, t.semaforo, MEASURE))
 
 
 def find_malformed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record that would fail its file, once per layout the file is requested with."""
     t = Tables(spark, root)
     return _find_malformed(t.reaex6, t.semaforo)
 
@@ -127,11 +133,13 @@ def find_malformed_records(spark: SparkSession, root: str) -> DataFrame:
 # --- correction jobs on the most recent request of each table -------------
 
 def correct_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected customers of the most recent REAGDG request."""
     t = Tables(spark, root)
     return jobs.correct_customers(t.reaex6, t.reagdg, _run_for(t, "REAGDG"), _predicate(t, "REAGDG")).rows
 
 
 def correct_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Attributes of the customers corrected by the most recent REAATN request."""
     t = Tables(spark, root)
     return jobs.correct_customer_attributes(
         t.reaex6, t.reagdg, t.reaatn, _run_for(t, "REAATN"), _predicate(t, "REAATN")
@@ -139,11 +147,13 @@ def correct_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correct_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected accounts of the most recent READDR request, under the configured predicate."""
     t = Tables(spark, root)
     return jobs.correct_accounts(t.reaex6, t.readdr, _run_for(t, "READDR"), _predicate(t, "READDR")).rows
 
 
 def correct_account_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Attributes of the accounts corrected by the most recent REAATR request."""
     t = Tables(spark, root)
     return jobs.correct_account_attributes(
         t.reaex6, t.readdr, t.reaatr, _run_for(t, "REAATR"), _predicate(t, "REAATR")
@@ -151,6 +161,7 @@ def correct_account_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correct_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, lineage-stamped measure corrections of the most recent READVC request."""
     t = Tables(spark, root)
     return jobs.correct_measures(t.reaex6, _run_for(t, "READVC")).rows
 
@@ -164,6 +175,7 @@ def correct_measure_source_rows(spark: SparkSession, root: str) -> DataFrame:
 # --- steps of the jobs, over all files -------------------------------------
 
 def type_measure_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every well-formed record of every measure file."""
     t = Tables(spark, root)
     return typed_measure_rows(t)
 
@@ -182,6 +194,7 @@ def filter_reference_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def derive_accrual_period(spark: SparkSession, root: str) -> DataFrame:
+    """Typed measure rows of every measure file with their accrual month."""
     t = Tables(spark, root)
     return _derive_accrual(typed_measure_rows(t))
 
@@ -203,6 +216,7 @@ def select_corrected_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_corrected_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Account rows named for last month by the most recent READDR request's file."""
     t = Tables(spark, root)
     run = _run_for(t, "READDR")
     keys = dec.decode_account_keys(_scan(t.reaex6, run.file_id))
@@ -218,12 +232,14 @@ def _selected_parents(t: Tables, code: str) -> tuple[DataFrame, jobs.CorrectionR
 
 
 def join_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Attributes of the customers selected by the most recent REAATN request's file."""
     t = Tables(spark, root)
     parents, _ = _selected_parents(t, "REAATN")
     return sel.join_customer_attributes(t.reaatn, parents)
 
 
 def join_account_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Attributes of the accounts selected by the most recent REAATR request's file."""
     t = Tables(spark, root)
     parents, _ = _selected_parents(t, "REAATR")
     return sel.join_account_attributes(t.reaatr, parents)
@@ -238,6 +254,7 @@ def select_corrected_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_extra_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Account rows that satisfy the accounts entity's configured predicate."""
     t = Tables(spark, root)
     return _extra_filter(t.readdr, _predicate(t, "READDR"))
 
@@ -262,11 +279,13 @@ def _predicates(t: Tables) -> dict:
 
 
 def count_correction_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Last-month records per keys file, as of the most recent request's date."""
     t = Tables(spark, root)
     return counts.count_correction_keys(t.reaex6, t.semaforo, previous_month(run_date(t)))
 
 
 def count_matching_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Source rows each customer, account or measure file selects."""
     t = Tables(spark, root)
     return counts.count_matching_rows(
         t.reaex6, t.semaforo, t.reagdg, t.readdr, t.readvc, previous_month(run_date(t)), _predicates(t)
@@ -274,6 +293,7 @@ def count_matching_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_attribute_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute rows each customer or account attribute file selects."""
     t = Tables(spark, root)
     return counts.count_attribute_rows(
         t.reaex6, t.semaforo, t.reagdg, t.reaatn, t.readdr, t.reaatr,
@@ -282,6 +302,7 @@ def count_attribute_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summarize_file_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Record counts and load status of every request, without loading."""
     t = Tables(spark, root)
     return counts.summarize_file_outcomes(t.reaex6, t.semaforo)
 
@@ -297,6 +318,7 @@ def upsert_load_registry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, finished runs and durations per table and status."""
     t = Tables(spark, root)
     return registry.run_durations(t.subprocess_log)
 
@@ -304,46 +326,55 @@ def run_durations(spark: SparkSession, root: str) -> DataFrame:
 # --- reports ----------------------------------------------------------------
 
 def correction_key_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stale, repeated, unknown and matched keys per customer or account file."""
     t = Tables(spark, root)
     return reports.correction_key_reconciliation(t.reaex6, t.semaforo, t.reagdg, t.readdr)
 
 
 def unmatched_correction_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Last-month customer keys that match no customer row."""
     t = Tables(spark, root)
     return reports.unmatched_correction_keys(t.reaex6, t.semaforo, t.reagdg)
 
 
 def stale_correction_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of months other than the corrected one, per keys file and month."""
     t = Tables(spark, root)
     return reports.stale_correction_records(t.reaex6, t.semaforo)
 
 
 def repeated_customer_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Customer keys listed more than once in the same file."""
     t = Tables(spark, root)
     return reports.repeated_customer_keys(t.reaex6, t.semaforo)
 
 
 def measure_correction_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Valid measure corrections totalled by bank, accrual month and code."""
     t = Tables(spark, root)
     return reports.measure_correction_totals(valid_measure_rows(t.reaex6, t.semaforo))
 
 
 def backdated_measure_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """How far back valid measure corrections accrue."""
     t = Tables(spark, root)
     return reports.backdated_measure_corrections(valid_measure_rows(t.reaex6, t.semaforo))
 
 
 def orphan_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Customer attributes whose customer exists in no month."""
     t = Tables(spark, root)
     return reports.orphan_customer_attributes(t.reaatn, t.reagdg)
 
 
 def orphan_account_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Account attributes whose account exists in no month."""
     t = Tables(spark, root)
     return reports.orphan_account_attributes(t.reaatr, t.readdr)
 
 
 def unknown_measure_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid measure corrections aimed at accounts missing from their month."""
     t = Tables(spark, root)
     return reports.unknown_measure_accounts(valid_measure_rows(t.reaex6, t.semaforo), t.readdr)
 
@@ -359,6 +390,7 @@ def ok_customer_loads(t: Tables) -> DataFrame:
 
 
 def customer_correction_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per corrected customer: loads, first and last month, last file."""
     t = Tables(spark, root)
     return reports.customer_correction_history(
         t.reaex6, ok_customer_loads(t), t.reagdg, _predicates(t).get("REAGDG")
@@ -366,6 +398,7 @@ def customer_correction_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correction_volume_by_bank(spark: SparkSession, root: str) -> DataFrame:
+    """Records and files per layout and bank, to expose skew before loading."""
     t = Tables(spark, root)
     return reports.correction_volume_by_bank(t.reaex6, t.semaforo)
 
@@ -430,6 +463,7 @@ def write_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def measure_target_schema():
+    """Schema of the measures target: the typed row, accrual month and lineage."""
     from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
 
     fields = []
@@ -469,6 +503,7 @@ def jobs_with_reference_sql() -> list[str]:
 # --- customer links -------------------------------------------------------------
 
 def latest_customer_month(t: Tables) -> int:
+    """The latest month of the customer source."""
     return t.reagdg.agg(F.max("PERIODO_RIF")).first()[0]
 
 
@@ -487,21 +522,25 @@ def customer_link_groups(spark: SparkSession, root: str) -> DataFrame:
 # --- summaries, samples and models ------------------------------------------
 
 def approx_distinct_keys_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct keys per keys file."""
     t = Tables(spark, root)
     return sketches.approx_distinct_keys_per_file(t.reaex6, t.semaforo)
 
 
 def approx_correction_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact counts and estimated quantiles of valid correction amounts per bank."""
     t = Tables(spark, root)
     return sketches.approx_correction_value_quantiles(valid_measure_rows(t.reaex6, t.semaforo))
 
 
 def approx_heavy_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files holding at least 1% of all staged records."""
     t = Tables(spark, root)
     return sketches.approx_heavy_files(t.reaex6)
 
 
 def approx_distinct_corrected_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct accounts corrected per bank and month."""
     t = Tables(spark, root)
     return sketches.approx_distinct_corrected_accounts(valid_measure_rows(t.reaex6, t.semaforo))
 
@@ -516,11 +555,13 @@ def sample_records_for_review(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impute_rating_class(spark: SparkSession, root: str) -> DataFrame:
+    """Rating class predicted from PD_MEDIA for every customer row that has one."""
     t = Tables(spark, root)
     return rating.impute_rating_class(t.reagdg)
 
 
 def score_measure_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid measure correction scored against its account's history."""
     t = Tables(spark, root)
     return anomalies.score_measure_anomalies(valid_measure_rows(t.reaex6, t.semaforo), t.readvc)
 
@@ -535,6 +576,7 @@ def measure_corrections_by_request(t: Tables) -> DataFrame:
 
 
 def apply_measure_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Source measure rows with the slots their corrections replace."""
     t = Tables(spark, root)
     return apply.apply_measure_corrections(measure_corrections_by_request(t), t.readvc)
 
@@ -569,6 +611,7 @@ def stream_measure_corrections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_file_record_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-file record counts kept by a stream over the staging table."""
     t = Tables(spark, root)
     out, chk = _stream_folders(spark, "stream-counts")
     q = st_staging.stream_file_record_counts(st_staging.read_staging_stream(spark, t.path("reaex6")), out, chk)
@@ -577,6 +620,7 @@ def stream_file_record_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_malformed_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts raised by a stream over the staging table for malformed records."""
     t = Tables(spark, root)
     out, chk = _stream_folders(spark, "stream-alerts")
     q = st_staging.stream_malformed_alerts(
@@ -586,6 +630,7 @@ def stream_malformed_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_registry_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The load registry kept current by a stream of finished runs."""
     t = Tables(spark, root)
     out, chk = _stream_folders(spark, "stream-registry")
     runs = _table_stream(spark, t, "subprocess_log", t.subprocess_log.schema)
@@ -595,6 +640,7 @@ def stream_registry_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_requests_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per table and hour, counted by a stream with a two-day watermark."""
     t = Tables(spark, root)
     out, chk = _stream_folders(spark, "stream-hourly")
     reqs = _table_stream(spark, t, "semaforo", t.semaforo.schema)
@@ -604,10 +650,12 @@ def stream_requests_per_hour(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_customer_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Customer keys stored more than once in a month of the customer source."""
     t = Tables(spark, root)
     return reports.repeated_customer_rows(t.reagdg)
 
 
 def registry_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Load registry keys stored more than once."""
     t = Tables(spark, root)
     return reports.registry_duplicate_keys(t.registro_mensile)
