@@ -42,8 +42,11 @@ def number_rows(
     checkpoint_dir(spark)
     group = list(group)
     order = group + full_order(df.columns, [c for c in leading if c not in group])
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    pinned = ordered.checkpoint(eager=True)
+    # Rows equal in every column are interchangeable; a unique tie-breaker lets
+    # the range bounds split a large group of copies over several partitions.
+    tied = df.withColumn("__tie", F.monotonically_increasing_id())
+    ordered = tied.orderBy(*[F.col(c).asc_nulls_first() for c in order], F.col("__tie"))
+    pinned = ordered.drop("__tie").checkpoint(eager=True)
 
     positioned = pinned.select(
         "*",

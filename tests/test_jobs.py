@@ -131,3 +131,19 @@ def test_jdbc_append_round_trip(spark):
     append_rows_jdbc(df, url, "ROUND_TRIP", batch_size=1, properties=props)
     back = sorted(tuple(r) for r in read_table_jdbc(spark, url, "ROUND_TRIP", props).collect())
     assert back == [(1, "a"), (1, "a"), (2, "b"), (2, "b")]
+
+
+def test_numbering_splits_a_large_group_of_copies(spark):
+    # Made-up rows: one row repeated 3000 times next to 1000 distinct rows.
+    copies = spark.range(3000).select(F.lit("same").alias("k"), F.lit(1).alias("v"))
+    others = spark.range(1000).select(F.col("id").cast("string").alias("k"), F.col("id").cast("int").alias("v"))
+    df = copies.unionByName(others).repartition(8)
+    # Keep the sort's 8 range partitions visible: small data would otherwise be coalesced.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_rows(df, ["k"])
+        parts = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        assert numbered.agg(F.min("ROW_N"), F.max("ROW_N"), F.count_distinct("ROW_N")).first() == (1, 4000, 4000)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(r["count"] for r in parts) < 3000
