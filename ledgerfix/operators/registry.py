@@ -49,3 +49,33 @@ def run_durations(runs: DataFrame) -> DataFrame:
         F.sum(seconds).cast("double").alias("total_seconds"),
         F.max(seconds).cast("double").alias("max_seconds"),
     )
+
+
+def file_reload_history(requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every load request of a file and table, in order, with its latest run.
+
+    One row per distinct request: its position among the requests of the
+    same (idFile, tabella), the next request that reloads the file (null for
+    the last), the latest run's id and status (null when it never ran) and
+    whether the request is the one whose rows the target keeps: the last
+    request with an OK run. A file's requests form a small group, so the
+    window over them stays small however many files there are.
+    """
+    from pyspark.sql import Window
+
+    latest = runs.groupBy("semaforo_id").agg(
+        F.max_by(F.struct("run_id", "status"), "run_id").alias("__last")
+    ).select(F.col("semaforo_id").alias("id"), F.col("__last.run_id").alias("last_run_id"),
+             F.col("__last.status").alias("last_status"))
+    reqs = requests.dropDuplicates(["id"]).select("id", "idFile", "tabella", "processId", "ts_richiesta")
+    joined = reqs.join(latest, "id", "left")
+    by_file = Window.partitionBy("idFile", "tabella").orderBy("id")
+    whole = by_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ok_id = F.when(F.col("last_status") == STATUS_OK, F.col("id"))
+    return joined.select(
+        "idFile", "tabella", "id", "processId", "ts_richiesta",
+        F.row_number().over(by_file).cast("int").alias("load_number"),
+        F.lead("id").over(by_file).alias("reloaded_by"),
+        "last_run_id", "last_status",
+        (F.col("id") == F.max(ok_id).over(whole)).alias("kept_in_target"),
+    ).withColumn("kept_in_target", F.coalesce(F.col("kept_in_target"), F.lit(False)))

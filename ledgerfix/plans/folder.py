@@ -659,3 +659,9 @@ def registry_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Load registry keys stored more than once."""
     t = Tables(spark, root)
     return reports.registry_duplicate_keys(t.registro_mensile)
+
+
+def file_reload_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every load request of each file and table in order, with its latest run."""
+    t = Tables(spark, root)
+    return registry.file_reload_history(t.semaforo, t.subprocess_log)
