@@ -73,3 +73,25 @@ def number_rows(
         *df.columns,
         (F.col("__offset") + F.col(_POS) - F.col("__first") + 1).cast("long").alias(column),
     )
+
+
+def running_max_before(df: DataFrame, order: str, value: str, column: str) -> DataFrame:
+    """Adds `column` = the largest `value` over all rows earlier in `order`.
+
+    Null for the first row. `order` must be unique. Computed like the row
+    numbers: rows are range-sorted and pinned, each partition's maximum is
+    carried forward over the (few) partition maxima, and a window inside each
+    partition finishes the prefix, so no task holds more than one partition.
+    """
+    checkpoint_dir(df.sparkSession)
+    pinned = df.orderBy(F.col(order).asc_nulls_first()).checkpoint(eager=True)
+    tagged = pinned.select("*", F.spark_partition_id().alias(_PART))
+    maxima = tagged.groupBy(_PART).agg(F.max(value).alias("__part_max"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = maxima.select(_PART, F.max("__part_max").over(earlier).alias("__carried"))
+    inside = Window.partitionBy(_PART).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.select("*", F.max(value).over(inside).alias("__within"))
+    joined = within.join(F.broadcast(carried), _PART, "inner")
+    best = F.when(F.col("__carried").isNull(), F.col("__within")).when(
+        F.col("__within").isNull(), F.col("__carried")).otherwise(F.greatest("__carried", "__within"))
+    return joined.select(*df.columns, best.alias(column))

@@ -79,3 +79,17 @@ def file_reload_history(requests: DataFrame, runs: DataFrame) -> DataFrame:
         "last_run_id", "last_status",
         (F.col("id") == F.max(ok_id).over(whole)).alias("kept_in_target"),
     ).withColumn("kept_in_target", F.coalesce(F.col("kept_in_target"), F.lit(False)))
+
+
+def late_requests(requests: DataFrame, lateness_hours: int = 48) -> DataFrame:
+    """Requests made more than `lateness_hours` before the latest request time
+    of any request with a smaller id: the rows a stream with that watermark
+    lateness may drop. One row per late request id."""
+    from ledgerfix.operators.numbering import running_max_before
+
+    reqs = requests.dropDuplicates(["id"]).select("id", "tabella", "idFile", "ts_richiesta")
+    with_before = running_max_before(reqs, "id", "ts_richiesta", "latest_before")
+    hours = F.timestamp_diff("SECOND", F.col("ts_richiesta"), F.col("latest_before")) / F.lit(3600.0)
+    return with_before.select("*", hours.cast("double").alias("hours_behind")).where(
+        F.col("hours_behind") > F.lit(float(lateness_hours))
+    )

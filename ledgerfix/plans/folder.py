@@ -665,3 +665,9 @@ def file_reload_history(spark: SparkSession, root: str) -> DataFrame:
     """Every load request of each file and table in order, with its latest run."""
     t = Tables(spark, root)
     return registry.file_reload_history(t.semaforo, t.subprocess_log)
+
+
+def late_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests made more than two days behind an earlier-numbered request."""
+    t = Tables(spark, root)
+    return registry.late_requests(t.semaforo)

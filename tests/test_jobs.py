@@ -147,3 +147,31 @@ def test_numbering_splits_a_large_group_of_copies(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert max(r["count"] for r in parts) < 3000
+
+
+def test_running_max_before_matches_a_scan(spark):
+    from ledgerfix.operators.numbering import running_max_before
+
+    random.seed(5)
+    ids = random.sample(range(10_000), 600)
+    rows = [(i, random.choice([None, random.randint(0, 1000)])) for i in ids]
+    df = spark.createDataFrame(rows, "id long, v int").repartition(7)
+    got = {r.id: r.before for r in running_max_before(df, "id", "v", "before").collect()}
+    best, want = None, {}
+    for i, v in sorted(rows):
+        want[i] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == want
+
+
+def test_late_requests(spark):
+    from ledgerfix.operators.registry import late_requests
+
+    base = dt.datetime(2026, 1, 10, 12)
+    rows = [(1, base), (2, base + dt.timedelta(days=3)), (2, base + dt.timedelta(days=3)),
+            (3, base), (4, base + dt.timedelta(days=1, hours=1)), (5, base + dt.timedelta(days=4))]
+    df = spark.createDataFrame(
+        [(i, "READVC", f"F{i}", ts) for i, ts in rows], "id long, tabella string, idFile string, ts_richiesta timestamp_ntz")
+    got = sorted((r.id, r.hours_behind) for r in late_requests(df).collect())
+    assert got == [(3, 72.0)]
