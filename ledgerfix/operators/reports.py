@@ -244,3 +244,51 @@ def registry_duplicate_keys(registry: DataFrame) -> DataFrame:
              F.max("semaforo_id").alias("max_semaforo_id"))
         .where(F.col("n") > 1)
     )
+
+
+def conflicting_customer_attributes(attributes: DataFrame) -> DataFrame:
+    """Customer attribute codes stored with more than one value for one customer.
+
+    Loading such a customer's attributes writes every value; the report
+    lists (BANCA, NDG, COD_ATTRIBUTO) with their rows and distinct values
+    (null counts as a value).
+    """
+    key = ["BANCA", "NDG", "COD_ATTRIBUTO"]
+    per_value = attributes.groupBy(*key, "VALORE_ATTRIBUTO").agg(F.count(F.lit(1)).alias("__n"))
+    return (
+        per_value.groupBy(*key)
+        .agg(F.sum("__n").cast("long").alias("rows"), F.count(F.lit(1)).alias("values"))
+        .where(F.col("values") > 1)
+    )
+
+
+def accounts_without_owner(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Account rows whose owner is null or has no customer row in the same bank and month."""
+    owners = customers.select("BANCA", "NDG", "PERIODO_RIF")
+    missing = accounts.join(owners, ["BANCA", "NDG", "PERIODO_RIF"], "left_anti")
+    return missing.select(
+        "BANCA", "COD_UO", "NUM_PARTITA", "PERIODO_RIF", "NDG",
+        F.when(F.col("NDG").isNull(), F.lit("no owner")).otherwise(F.lit("owner not found")).alias("problem"),
+    )
+
+
+def measure_history_gaps(measures: DataFrame) -> DataFrame:
+    """Measure rows with a null slot between two filled ones.
+
+    Trailing slots are null for short histories; a null before the last
+    filled slot is a gap. Reports the row key, the filled slots, the last
+    filled slot and the gaps. Computed per row with column expressions.
+    """
+    from functools import reduce
+
+    from ledgerfix.specs import MEASURE_KEY_COLUMNS, SLOT_COLUMNS
+
+    filled = [F.col(c).isNotNull() for c in SLOT_COLUMNS]
+    last = reduce(lambda acc, i: F.when(filled[i], F.lit(i + 1)).otherwise(acc),
+                  range(len(SLOT_COLUMNS)), F.lit(0))
+    n_filled = reduce(lambda a, b: a + b, [f.cast("int") for f in filled])
+    out = measures.select(
+        *MEASURE_KEY_COLUMNS, "DATA_VA",
+        n_filled.alias("filled_slots"), last.alias("last_filled_slot"),
+    )
+    return out.withColumn("gaps", F.col("last_filled_slot") - F.col("filled_slots")).where(F.col("gaps") > 0)

@@ -671,3 +671,21 @@ def late_requests(spark: SparkSession, root: str) -> DataFrame:
     """Requests made more than two days behind an earlier-numbered request."""
     t = Tables(spark, root)
     return registry.late_requests(t.semaforo)
+
+
+def conflicting_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Customer attribute codes stored with more than one value for one customer."""
+    t = Tables(spark, root)
+    return reports.conflicting_customer_attributes(t.reaatn)
+
+
+def accounts_without_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Account rows whose owner has no customer row in the same bank and month."""
+    t = Tables(spark, root)
+    return reports.accounts_without_owner(t.readdr, t.reagdg)
+
+
+def measure_history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Measure rows with a null slot before their last filled slot."""
+    t = Tables(spark, root)
+    return reports.measure_history_gaps(t.readvc)
