@@ -43,7 +43,7 @@ def fit_rating_model(training: DataFrame, pd_col: str = "PD_MEDIA", label_col: s
     rows = training.where(F.col(pd_col).isNotNull() & F.col(label_col).isNotNull())
     probs = [i / candidates for i in range(1, candidates)]
     qs = rows.agg(F.percentile_approx(F.col(pd_col).cast("double"), probs, 10 * candidates)).first()[0] or []
-    edges = sorted(set(float(q) for q in qs))
+    edges = sorted(set(float(q) for q in qs)) or [0.0]  # a bucketizer needs one edge at least
     splits = [-float("inf")] + edges + [float("inf")]
     buck = Bucketizer(splits=splits, inputCol="__pd", outputCol="__bucket")
     counted = (

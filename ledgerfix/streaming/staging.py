@@ -78,6 +78,7 @@ def stream_measure_corrections(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         recs = batch.join(processes, "idFile", "inner").withColumn("__reason", malformed_reason(MEASURE))
+        recs = recs.persist()  # read twice: failing files and good rows
         failed = recs.where(F.col("__reason").isNotNull()).select("idFile").distinct()
         write_batch(failed, f"{output}/failed", batch_id)
         good = recs.where(F.col("__reason").isNull())
@@ -88,6 +89,7 @@ def stream_measure_corrections(
             F.col("idFile").alias("COD_ID_FILE_RETT"), "ID_PROCESSO",
         )
         write_batch(out, f"{output}/rows", batch_id)
+        recs.unpersist()
 
     return _start(records.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
