@@ -449,9 +449,15 @@ def process_request_queue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
-    """Requests to run again, as of the latest moment recorded in the folder."""
+    """Requests to run again as of the latest moment recorded in the folder,
+    after running them again into fresh targets, run log and registry."""
     t = Tables(spark, root)
-    return requests.resume_after_stop(t.semaforo, t.subprocess_log, folder_now(t))
+    todo, outcomes = requests.rerun_after_stop(
+        spark, _inputs(t), t.subprocess_log, t.registro_mensile, folder_now(t), _targets(spark),
+        work_folder(spark, "runlog"), work_folder(spark, "registry"),
+    )
+    outcomes.count()
+    return todo
 
 
 def write_corrections(spark: SparkSession, root: str) -> DataFrame:
