@@ -40,7 +40,7 @@ from ledgerfix.plans import jobs, merge, requests
 from ledgerfix.sources import jdbc
 from ledgerfix.streaming import requests as st_requests
 from ledgerfix.streaming import staging as st_staging
-from ledgerfix.sources.targets import read_target
+from ledgerfix.sources.targets import read_file_partition, read_target
 from ledgerfix.sources.config import apply_extra_filter as _extra_filter
 from ledgerfix.sources.config import load_entity_configs
 from ledgerfix.sources.snapshot import snapshot
@@ -132,44 +132,59 @@ def find_malformed_records(spark: SparkSession, root: str) -> DataFrame:
 
 # --- correction jobs on the most recent request of each table -------------
 
+def _written(spark: SparkSession, result: jobs.JobResult, run: jobs.CorrectionRun, target_name: str) -> DataFrame:
+    """Writes an OK result over its file's partition of a fresh target and
+    returns what the target now holds for the file; other statuses write
+    nothing and return no rows."""
+    if not result.ok:
+        return result.rows
+    target = f"{work_folder(spark, 'targets')}/{target_name}"
+    jobs.write_result(result, target, run.file_id)
+    return read_file_partition(spark, target, run.file_id, result.rows.schema)
+
+
 def correct_customers(spark: SparkSession, root: str) -> DataFrame:
     """Corrected customers of the most recent REAGDG request."""
     t = Tables(spark, root)
-    return jobs.correct_customers(t.reaex6, t.reagdg, _run_for(t, "REAGDG"), _predicate(t, "REAGDG")).rows
+    run = _run_for(t, "REAGDG")
+    return _written(spark, jobs.correct_customers(t.reaex6, t.reagdg, run, _predicate(t, "REAGDG")), run, "reagdg")
 
 
 def correct_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Attributes of the customers corrected by the most recent REAATN request."""
     t = Tables(spark, root)
-    return jobs.correct_customer_attributes(
-        t.reaex6, t.reagdg, t.reaatn, _run_for(t, "REAATN"), _predicate(t, "REAATN")
-    ).rows
+    run = _run_for(t, "REAATN")
+    result = jobs.correct_customer_attributes(t.reaex6, t.reagdg, t.reaatn, run, _predicate(t, "REAATN"))
+    return _written(spark, result, run, "reaatn")
 
 
 def correct_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Corrected accounts of the most recent READDR request, under the configured predicate."""
     t = Tables(spark, root)
-    return jobs.correct_accounts(t.reaex6, t.readdr, _run_for(t, "READDR"), _predicate(t, "READDR")).rows
+    run = _run_for(t, "READDR")
+    return _written(spark, jobs.correct_accounts(t.reaex6, t.readdr, run, _predicate(t, "READDR")), run, "readdr")
 
 
 def correct_account_attributes(spark: SparkSession, root: str) -> DataFrame:
     """Attributes of the accounts corrected by the most recent REAATR request."""
     t = Tables(spark, root)
-    return jobs.correct_account_attributes(
-        t.reaex6, t.readdr, t.reaatr, _run_for(t, "REAATR"), _predicate(t, "REAATR")
-    ).rows
+    run = _run_for(t, "REAATR")
+    result = jobs.correct_account_attributes(t.reaex6, t.readdr, t.reaatr, run, _predicate(t, "REAATR"))
+    return _written(spark, result, run, "reaatr")
 
 
 def correct_measures(spark: SparkSession, root: str) -> DataFrame:
     """Typed, lineage-stamped measure corrections of the most recent READVC request."""
     t = Tables(spark, root)
-    return jobs.correct_measures(t.reaex6, _run_for(t, "READVC")).rows
+    run = _run_for(t, "READVC")
+    return _written(spark, jobs.correct_measures(t.reaex6, run), run, "readvc")
 
 
 def correct_measure_source_rows(spark: SparkSession, root: str) -> DataFrame:
     """Source measure rows of the most recent READVC request, accruing to the month before it."""
     t = Tables(spark, root)
-    return jobs.correct_measure_source_rows(t.reaex6, t.readvc, _run_for(t, "READVC")).rows
+    run = _run_for(t, "READVC")
+    return _written(spark, jobs.correct_measure_source_rows(t.reaex6, t.readvc, run), run, "readvc-source")
 
 
 # --- steps of the jobs, over all files -------------------------------------
