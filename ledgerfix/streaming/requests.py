@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from ledgerfix.operators.registry import REGISTRY_KEY, loads_as_registry_rows, upsert_load_registry
 from ledgerfix.specs import STATUS_OK
-from ledgerfix.streaming.sinks import schema_of, read_latest_batch, write_batch
+from ledgerfix.streaming.sinks import read_batches, read_latest_batch, schema_of, write_batch
 
 REGISTRY_SCHEMA = schema_of(
     "provenienza string, tipo_caricamento string, banca string, tabella string, semaforo_id bigint"
@@ -52,6 +52,11 @@ def current_registry(spark: SparkSession, output: str, registry: DataFrame) -> D
     return latest
 
 
+WINDOW_STATE_SCHEMA = schema_of(
+    "tabella string, window_start timestamp_ntz, requests bigint, latest_seen timestamp_ntz, emitted string"
+)
+
+
 def stream_requests_per_hour(
     requests: DataFrame, output: str, checkpoint: str, lateness: str = "2 days",
     trigger: dict | None = None,
@@ -59,9 +64,10 @@ def stream_requests_per_hour(
     """Distinct requests per table and hour of request time.
 
     Rows more than `lateness` behind the latest request time seen are late
-    and dropped. Window counts are upserted into the output after every
-    batch and are final once the watermark passes the window's end, when
-    Spark drops the window's state.
+    and dropped by the watermark. After every batch the window counts are
+    upserted into `<output>/windows`, and each window whose end the
+    watermark has passed is appended once to `<output>/closed`, the log of
+    final windows.
     """
     # Watermarks need a zoned timestamp; wall-clock times convert both ways
     # through the session time zone.
@@ -70,22 +76,52 @@ def stream_requests_per_hour(
         .withWatermark("__ts", lateness)
         .dropDuplicatesWithinWatermark(["id"])
         .groupBy("tabella", F.window("__ts", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("requests"))
-        .select("tabella", F.col("window.start").cast("timestamp_ntz").alias("window_start"), "requests")
+        .agg(F.count(F.lit(1)).alias("requests"), F.max("__ts").alias("__latest"))
+        .select(
+            "tabella", F.col("window.start").cast("timestamp_ntz").alias("window_start"), "requests",
+            F.col("__latest").cast("timestamp_ntz").alias("latest_seen"),
+        )
     )
+    lag = F.expr(f"INTERVAL {lateness}")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = read_latest_batch(spark, output, HOURLY_SCHEMA, before=batch_id)
-        merged = batch.select(*HOURLY_SCHEMA.fieldNames())
+        state_root = f"{output}/windows"
+        previous = read_latest_batch(spark, state_root, WINDOW_STATE_SCHEMA, before=batch_id)
+        updates = batch.select("tabella", "window_start", "requests", "latest_seen",
+                               F.lit(None).cast("string").alias("emitted"))
+        merged = updates
         if previous is not None:
-            merged = previous.join(merged.select("tabella", "window_start"), ["tabella", "window_start"],
-                                   "left_anti").unionByName(merged)
-        write_batch(merged, output, batch_id)
+            carried = previous.join(updates.select("tabella", "window_start"), ["tabella", "window_start"],
+                                    "left_anti")
+            emitted = previous.select("tabella", "window_start", F.col("emitted").alias("__was"))
+            merged = carried.unionByName(
+                updates.drop("emitted").join(emitted, ["tabella", "window_start"], "left")
+                .withColumnRenamed("__was", "emitted")
+            )
+        merged = merged.persist()
+        watermark = merged.agg(F.max("latest_seen")).first()[0]
+        closing = F.lit(False) if watermark is None else (
+            F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(watermark) - lag)
+        newly = merged.where(F.col("emitted").isNull() & closing)
+        write_batch(newly.select("tabella", "window_start", "requests"), f"{output}/closed", batch_id)
+        final = merged.withColumn(
+            "emitted", F.when(F.col("emitted").isNull() & closing, F.lit(str(batch_id))).otherwise(F.col("emitted"))
+        )
+        write_batch(final, state_root, batch_id)
+        merged.unpersist()
 
     return _start(hourly.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, trigger)
 
 
+def closed_windows(spark: SparkSession, output: str) -> DataFrame:
+    """Windows emitted as final, each once, in the order the watermark closed them."""
+    return read_batches(spark, f"{output}/closed", HOURLY_SCHEMA)
+
+
 def current_requests_per_hour(spark: SparkSession, output: str) -> DataFrame:
-    latest = read_latest_batch(spark, output, HOURLY_SCHEMA)
-    return latest if latest is not None else spark.createDataFrame([], HOURLY_SCHEMA)
+    """Every window's count: final for closed windows, running for open ones."""
+    latest = read_latest_batch(spark, f"{output}/windows", WINDOW_STATE_SCHEMA)
+    if latest is None:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    return latest.select(*HOURLY_SCHEMA.fieldNames())

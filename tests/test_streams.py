@@ -113,3 +113,8 @@ def test_registry_and_hourly_streams(spark, scratch):
     hourly = {(r.tabella, r.window_start): r.requests for r in sr.current_requests_per_hour(spark, out_h).collect()}
     assert set(hourly) <= set(high)
     assert all(low[w] <= hourly.get(w, 0) <= high[w] for w in high)
+    closed = [(r.tabella, r.window_start, r.requests) for r in sr.closed_windows(spark, out_h).collect()]
+    assert len(closed) == len({(t_, w) for t_, w, _ in closed})  # each window emitted once
+    assert all(hourly[(t_, w)] == n for t_, w, n in closed)  # emitted counts are final
+    horizon = max(ts for _, _, ts in reqs) - dt.timedelta(days=2)
+    assert {(t_, w) for t_, w, _ in closed} == {w for w in hourly if w[1] + dt.timedelta(hours=1) <= horizon}
