@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfix.operators.joins import broadcast_if_bounded
 from ledgerfix.sources.workspace import checkpoint_dir
 
 _PART = "__part"
@@ -67,8 +68,11 @@ def number_rows(
         _PART, *group, "__first",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
     )
-    # One row per partition and group: bounded by partitions + groups.
-    numbered = positioned.join(F.broadcast(offsets), [_PART, *group], "inner")
+    # One row per partition without groups (known exactly); with groups at most
+    # partitions + groups rows, which is counted.
+    known = None if group else pinned.rdd.getNumPartitions()
+    side, _ = broadcast_if_bounded(offsets, known_rows=known)
+    numbered = positioned.join(side, [_PART, *group], "inner")
     return numbered.select(
         *df.columns,
         (F.col("__offset") + F.col(_POS) - F.col("__first") + 1).cast("long").alias(column),
@@ -91,7 +95,8 @@ def running_max_before(df: DataFrame, order: str, value: str, column: str) -> Da
     carried = maxima.select(_PART, F.max("__part_max").over(earlier).alias("__carried"))
     inside = Window.partitionBy(_PART).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     within = tagged.select("*", F.max(value).over(inside).alias("__within"))
-    joined = within.join(F.broadcast(carried), _PART, "inner")
+    side, _ = broadcast_if_bounded(carried, known_rows=pinned.rdd.getNumPartitions())
+    joined = within.join(side, _PART, "inner")
     best = F.when(F.col("__carried").isNull(), F.col("__within")).when(
         F.col("__within").isNull(), F.col("__carried")).otherwise(F.greatest("__carried", "__within"))
     return joined.select(*df.columns, best.alias(column))
