@@ -58,23 +58,16 @@ def correction_key_reconciliation(
             F.count_if(month == F.col("ref")).alias("eligible"),
         )
         eligible = keys.where(month == F.col("ref")).select("idFile", *key).distinct()
-        src_keys = source.select(*key)
-        distinct_n = eligible.groupBy("idFile").agg(F.count(F.lit(1)).alias("distinct_keys"))
-        unknown = (
-            eligible.join(src_keys, key, "left_anti")
-            .groupBy("idFile").agg(F.count(F.lit(1)).alias("unknown_keys"))
-        )
-        matched = (
-            eligible.join(src_keys, key, "inner")
-            .groupBy("idFile").agg(F.count(F.lit(1)).alias("matched_rows"))
+        # One pass over the source: rows per key, reduced map-side, then one join.
+        src_rows = source.groupBy(*key).agg(F.count(F.lit(1)).alias("__rows"))
+        per_key = eligible.join(src_rows, key, "left")
+        per_file = per_key.groupBy("idFile").agg(
+            F.count(F.lit(1)).alias("distinct_keys"),
+            F.count_if(F.col("__rows").isNull()).alias("unknown_keys"),
+            F.sum("__rows").alias("matched_rows"),
         )
         files = requests.where(F.col("tabella") == entity.code).select("idFile").distinct()
-        out = (
-            files.join(profile, "idFile", "left")
-            .join(distinct_n, "idFile", "left")
-            .join(unknown, "idFile", "left")
-            .join(matched, "idFile", "left")
-        )
+        out = files.join(profile, "idFile", "left").join(per_file, "idFile", "left")
         parts.append(out.select(
             "idFile", F.lit(entity.code).alias("tabella"),
             z("records").alias("records"), z("malformed").alias("malformed"),
