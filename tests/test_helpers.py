@@ -8,7 +8,6 @@ from ledgerfix.operators.parallelism import spread_for_decoding
 from ledgerfix.sources.config import EntityConfig, apply_extra_filter
 
 
-
 def test_broadcast_only_within_rows_and_bytes(spark):
     small = spark.createDataFrame([("a", 1)], "k string, v int")
     assert fits_broadcast(10, small.schema)
