@@ -87,7 +87,8 @@ def unmatched_correction_keys(
     keys = _keys_with_ref(staging, requests, CUSTOMERS, max_rows)
     eligible = keys.where(F.col("PERIODO_RIF") == F.col("ref"))
     counted = eligible.groupBy("idFile", *key).agg(F.count(F.lit(1)).alias("n"))
-    return counted.join(customers.select(*key), key, "left_anti").select("idFile", *key, "n")
+    # Copies of a key are reduced map-side, so a hot key never builds a large hash side.
+    return counted.join(customers.select(*key).distinct(), key, "left_anti").select("idFile", *key, "n")
 
 
 def stale_correction_records(
@@ -145,7 +146,9 @@ def backdated_measure_corrections(valid_rows: DataFrame) -> DataFrame:
 
 def orphan_attributes(attributes: DataFrame, parents: DataFrame, parent_key: list[str]) -> DataFrame:
     """Attribute rows whose parent exists in no month of the parent source."""
-    return attributes.join(parents.select(*parent_key), parent_key, "left_anti").select(*attributes.columns)
+    # A parent appears once per month and copy; one row per key is enough.
+    parent_keys = parents.select(*parent_key).distinct()
+    return attributes.join(parent_keys, parent_key, "left_anti").select(*attributes.columns)
 
 
 def orphan_customer_attributes(attributes: DataFrame, customers: DataFrame) -> DataFrame:
@@ -160,7 +163,7 @@ def unknown_measure_accounts(valid_rows: DataFrame, accounts: DataFrame) -> Data
     """Valid measure corrections whose account has no row in the accounts of its month."""
     acc = accounts.select(
         integer_from_text(F.col("BANCA")).alias("BANCA"), "COD_UO", "NUM_PARTITA", "PERIODO_RIF"
-    )
+    ).distinct()
     key = ["BANCA", "COD_UO", "NUM_PARTITA", "PERIODO_RIF"]
     missing = valid_rows.join(acc, key, "left_anti")
     return missing.groupBy("idFile", *key).agg(F.count(F.lit(1)).alias("n"))
