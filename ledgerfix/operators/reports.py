@@ -186,9 +186,9 @@ def customer_correction_history(
         .select("id", "idFile", *key)
         .distinct()
     )
-    selected = customers.join(keys, key, "inner")
-    if predicate is not None:
-        selected = selected.where(predicate)
+    source = customers if predicate is None else customers.where(predicate)
+    # Copies of a customer row change none of the results: keep one per key.
+    selected = source.select(*key).distinct().join(keys, key, "inner")
     return selected.groupBy("BANCA", "NDG").agg(
         F.count_distinct("id").alias("loads"),
         F.min("PERIODO_RIF").alias("first_month"),
