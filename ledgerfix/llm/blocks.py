@@ -1,7 +1,7 @@
 """Comparing rows that share a key, in blocks of bounded size.
 
 The rows of a key are dealt over parts by a hash, and a block holds one or two
-parts. So however many rows share a key, a task compares a few hundred at once
+parts. So however many rows share a key, a task compares a few thousand at once
 and other tasks take the rest.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a part.
-PART_ROWS = 256
+PART_ROWS = 1024
 
 
 def deal_parts(rows: DataFrame, key: str, node: str) -> DataFrame:

@@ -42,6 +42,8 @@ BAND_ROWS = 4
 BANDS = 32
 # How far an estimate may fall short of the true overlap: about 3.7 standard deviations at the limit.
 MARGIN = 0.10
+# Sets of at most so many bytes together are copied to every executor.
+BROADCAST_BYTES = 16 << 20
 # Chance that registers of different minima are equal: the same leading zeros and mantissa.
 COLLISION = 1 / 3 / (1 << MANTISSA_BITS)
 
@@ -96,6 +98,7 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = _registers(batch.column("sketch"))[:, : BANDS * BAND_ROWS].astype(np.uint64)
         keys = mix(((rows.reshape(-1, BANDS, BAND_ROWS) + np.uint64(1)) * factors).sum(axis=2) ^ mix(salts + np.uint64(1)))
+        keys = keys - keys % np.uint64(BANDS) + salts  # a key tells the number of its band
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys.ravel().view(np.int64)), batch.column("node").take(pa.array(np.repeat(np.arange(len(rows)), BANDS)))],
             ["band", "node"])
@@ -105,12 +108,14 @@ def _registers(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
 
 
-def _overlaps(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Positions of two rows of one block and their estimated overlap, chance collisions taken out."""
-    rows = _registers(table.column("sketch"))
-    for one, other in row_pairs(table):
-        equal = (rows[one] == rows[other]).mean(axis=1)
-        yield one, other, (equal - COLLISION) / (1 - COLLISION)
+def _overlap(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The estimated overlap of two sketches each, with chance collisions taken out."""
+    return ((one == other).mean(axis=1) - COLLISION) / (1 - COLLISION)
+
+
+def _first_band(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The number of the first band in which two sketches each agree."""
+    return (one == other)[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
 
 
 def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +123,9 @@ def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_blocks(batches):
         node = table.column("node").to_numpy()
         best, partner = np.full(len(node), PERCENT / 100 - MARGIN), np.full(len(node), -1)
-        for one, other, overlap in _overlaps(table):
+        rows = _registers(table.column("sketch"))
+        for one, other in row_pairs(table):
+            overlap = _overlap(rows[one], rows[other])
             better = overlap > best[other]
             best[other[better]], partner[other[better]] = overlap[better], one[better]
         found = np.flatnonzero(partner >= 0)
@@ -128,13 +135,19 @@ def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All similar pairs of a block whose rows are in different components.
 
-    A block of two parts only compares rows of different parts, as other
-    blocks compare the rows of each part.
+    A block of two parts only compares rows of different parts, as other blocks
+    compare the rows of each part. A pair that meets in several bands is given in
+    the first of them.
     """
     for table in whole_blocks(batches):
-        node, root, part, alone = (table.column(c).to_numpy() for c in ("node", "root", "part", "alone"))
-        for one, other, overlap in _overlaps(table):
-            ok = (overlap >= PERCENT / 100 - MARGIN) & (root[one] != root[other]) & (alone[one] | (part[one] != part[other]))
+        node, root, part, alone, band = (table.column(c).to_numpy() for c in ("node", "root", "part", "alone", "band"))
+        rows, number = _registers(table.column("sketch")), band.view(np.uint64) % np.uint64(BANDS)
+        for one, other in row_pairs(table):
+            ok = (root[one] != root[other]) & (alone[one] | (part[one] != part[other]))
+            one, other = one[ok], other[ok]
+            ok = _overlap(rows[one], rows[other]) >= PERCENT / 100 - MARGIN
+            one, other = one[ok], other[ok]
+            ok = _first_band(rows[one], rows[other]) == number[one]
             if ok.any():
                 yield node_pairs(node, one[ok], other[ok])
 
@@ -155,7 +168,10 @@ def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = pairs.distinct().checkpoint()
     wanted, _ = broadcast_if_bounded(
         pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint())
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full, "node long, shingles binary")
+    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full, "node long, shingles binary").checkpoint()
+    # Few sets may belong to very many pairs, and are then sent to the pairs.
+    if (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:
+        sets = F.broadcast(sets)
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
     return pairs.join(one, "a").join(other, "b").mapInArrow(_linked, "a long, b long").distinct().checkpoint()
@@ -186,7 +202,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     labelled = met.join(connect(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rest = with_every_part(labelled.join(mixed.select("band"), "band"), "band").drop("band", "parts")
+    rest = with_every_part(labelled.join(mixed.select("band"), "band"), "band").drop("parts")
     rest = gather(rest.join(sketches, "node"), "node")
     links = links.unionByName(_confirm(rest.mapInArrow(_apart, "a long, b long"), docs))
 
