@@ -166,8 +166,8 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets overlap enough."""
     pairs = pairs.distinct().checkpoint()
-    wanted, _ = broadcast_if_bounded(
-        pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint())
+    ends = [pairs.select(F.col(end).alias("doc_id")).distinct() for end in ("a", "b")]
+    wanted, _ = broadcast_if_bounded(ends[0].union(ends[1]).distinct().checkpoint())
     sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full, "node long, shingles binary").checkpoint()
     # Few sets may belong to very many pairs, and are then sent to the pairs.
     if (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:
