@@ -36,3 +36,8 @@ def accrual_period(operation: Column, reference_month: Column) -> Column:
     """
     rewritten = F.replace(operation, F.lit("__"), F.lit("20"))
     return F.when(operation.startswith("__"), integer_from_text(rewritten)).otherwise(reference_month)
+
+
+def plain_time(moment: dt.datetime) -> Column:
+    """A time without zone, as the tables store times; a timestamp literal would shift by the client's time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -35,10 +35,12 @@ def history_stats(measures: DataFrame) -> DataFrame:
         _sum([F.when(x.isNotNull(), 1).otherwise(0) for x in slots]).alias("n"),
         _sum([F.coalesce(x, F.lit(0.0)) for x in slots]).alias("s"),
         _sum([F.coalesce(x * x, F.lit(0.0)) for x in slots]).alias("ss"),
+        F.least(*SLOT_COLUMNS).alias("low"), F.greatest(*SLOT_COLUMNS).alias("high"),
     )
     keys = list(MEASURE_KEY_TO_CORRECTION.values())
     return per_row.groupBy(*keys).agg(
-        F.sum("n").alias("history_n"), F.sum("s").alias("__s"), F.sum("ss").alias("__ss")
+        F.sum("n").alias("history_n"), F.sum("s").alias("__s"), F.sum("ss").alias("__ss"),
+        F.min("low").alias("__low"), F.max("high").alias("__high"),
     )
 
 
@@ -65,7 +67,8 @@ def score_measure_anomalies(valid_rows: DataFrame, measures: DataFrame) -> DataF
     n = F.coalesce(F.col("history_n"), F.lit(0))
     mean = F.col("__s") / n
     var = (F.col("__ss") - n * mean * mean) / (n - 1)
-    std = F.sqrt(F.greatest(var, F.lit(0.0)))
+    # Sums of squares leave a rounding rest where all values are equal.
+    std = F.when(F.col("__low") == F.col("__high"), F.lit(0.0)).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
     z = (F.col("VALORE").cast("double") - mean) / std
     out = joined.select(
         "idFile", "BANCA", "COD_UO", "NUM_PARTITA", "PERIODO_RIF", "CODICE", "TIPO_OPERAZIONE",

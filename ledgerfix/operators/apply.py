@@ -45,7 +45,9 @@ def apply_measure_corrections(corrections: DataFrame, measures: DataFrame) -> Da
     on = [F.col("BANCA") == F.col("__bank")] + [
         F.col(c) == F.col(f"__{c}") for s, c in MEASURE_KEY_TO_CORRECTION.items() if s != "BANCA"
     ]
-    dated = corrections.select(*keys, "PERIODO_COMP", "VALORE", "request_id").join(
+    # A month outside 01-12 is no accrual month; the slot arithmetic would carry it into another year.
+    real = corrections.where((F.col("PERIODO_COMP") % 100).between(1, 12))
+    dated = real.select(*keys, "PERIODO_COMP", "VALORE", "request_id").join(
         src.select("__bank", *[f"__{c}" for c in keys if c != "BANCA"], "DATA_VA").distinct(),
         on, "inner",
     ).select(*keys, "DATA_VA", "VALORE", "request_id",

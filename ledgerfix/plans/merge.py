@@ -1,41 +1,34 @@
 """Merging corrected rows into the monthly master snapshots downstream.
 
-The corrected rows of every OK load replace, key by key, the rows the
-snapshot held: customers and accounts by their key and month, attributes by
-their parent's key (all attributes of a corrected parent are re-extracted).
-When several loads corrected one key, the most recent request wins. The
-merge is an anti join plus a union, written to a new location: a snapshot is
-never overwritten while it is being read.
+Corrections re-extract rows of the masters, so the merged snapshot has every
+stored row once, marked with the most recent OK request that selected it. It is
+written to a new location: a snapshot is never overwritten while it is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfix.operators.counts import summarize_file_outcomes
 from ledgerfix.plans.requests import Inputs, entity_rows_for_requests, requests_with_ref
-from ledgerfix.specs import ENTITIES, STATUS_OK
+from ledgerfix.specs import STATUS_OK
 
 
-def merge_keys(code: str) -> list[str]:
-    entity = ENTITIES[code]
-    return list(entity.parent_key) if entity.parent else list(entity.key)
+def _whole_row(columns: list[str]) -> Column:
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
 
 
-def merge_snapshot(master: DataFrame, corrected: DataFrame, keys: list[str]) -> DataFrame:
-    """Master rows whose key was not corrected, plus the corrected rows.
+def mark_corrected(master: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The master's rows with `corrected_by`, the largest request id that selected the row.
 
-    `corrected` has the master's columns plus `request_id`; per key only the
-    rows of the largest request id are kept. Adds `COD_ID_FILE_RETT`-style
-    provenance: `corrected_by` is the request id, null for untouched rows.
+    `corrected` has the master's columns plus `request_id`. Loads re-extract rows
+    of the master, so each stored row stays exactly once: a row that a predicate
+    kept out of a load, or that no load named, has null.
     """
-    latest = corrected.groupBy(*keys).agg(F.max("request_id").alias("request_id"))
-    kept = corrected.join(latest, [*keys, "request_id"], "left_semi")
-    untouched = master.join(latest.select(*keys), keys, "left_anti")
-    return untouched.select(*master.columns, F.lit(None).cast("long").alias("corrected_by")).unionByName(
-        kept.select(*master.columns, F.col("request_id").cast("long").alias("corrected_by"))
-    )
+    selected = corrected.groupBy(_whole_row(master.columns).alias("__row")).agg(
+        F.max("request_id").cast("long").alias("corrected_by"))
+    return master.withColumn("__row", _whole_row(master.columns)).join(selected, "__row", "left").drop("__row")
 
 
 def merge_into_monthly_masters(inputs: Inputs, targets: dict[str, str]) -> DataFrame:
@@ -55,7 +48,7 @@ def merge_into_monthly_masters(inputs: Inputs, targets: dict[str, str]) -> DataF
     for code, master in masters.items():
         ok = reqs.where((F.col("tabella") == code) & (F.col("status") == STATUS_OK))
         rows = entity_rows_for_requests(inputs, code, ok, 2_000_000).withColumnRenamed("id", "request_id")
-        merged = merge_snapshot(master, rows, merge_keys(code))
+        merged = mark_corrected(master, rows)
         merged.write.mode("errorifexists").parquet(targets[code])
         written = spark.read.parquet(targets[code])
         stats = written.agg(

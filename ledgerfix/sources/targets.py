@@ -8,21 +8,37 @@ schema-only file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerfix.specs import FILE_PARTITION_COLUMN
 
 
+# Characters that Spark writes as %XX in the names of partition folders.
+ESCAPED = "\"#%'*/:=?\\\x7f{[]^"
+
+
 def partition_path(target: str, file_id: str, column: str = FILE_PARTITION_COLUMN) -> str:
-    return f"{target.rstrip('/')}/{column}={file_id}"
+    """The folder of a file's partition, with the characters escaped that partitioned writes escape."""
+    name = "".join(f"%{ord(c):02X}" if c in ESCAPED or ord(c) < 32 else c for c in file_id)
+    return f"{target.rstrip('/')}/{column}={name}"
 
 
 def write_file_partition(
     df: DataFrame, target: str, file_id: str, column: str = FILE_PARTITION_COLUMN
 ) -> None:
-    """Replaces file `file_id`'s partition of `target` with the rows of `df`."""
-    df.drop(column).write.mode("overwrite").parquet(partition_path(target, file_id, column))
+    """Replaces file `file_id`'s partition of `target` with the rows of `df`.
+
+    The new rows are written aside and replace the old ones when the write
+    commits, so a write that fails leaves the partition as it was.
+    """
+    seen = Observation()
+    rows = df.drop(column).observe(seen, F.count(F.lit(1)).alias("n"))
+    write_partitions(rows.withColumn(column, F.lit(file_id)), target, column)
+    if not seen.get["n"]:
+        none = df.sparkSession.createDataFrame([], df.drop(column).schema)
+        none.write.mode("overwrite").parquet(partition_path(target, file_id, column))
 
 
 def write_partitions(df: DataFrame, target: str, column: str = FILE_PARTITION_COLUMN) -> None:
@@ -57,6 +73,4 @@ def read_target(
 def read_file_partition(
     spark: SparkSession, target: str, file_id: str, schema: StructType, column: str = FILE_PARTITION_COLUMN
 ) -> DataFrame:
-    from pyspark.sql import functions as F
-
     return read_target(spark, target, schema, column).where(F.col(column) == F.lit(file_id))

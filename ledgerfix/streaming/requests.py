@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerfix.functions.periods import plain_time
 from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from ledgerfix.operators.registry import REGISTRY_KEY, loads_as_registry_rows, upsert_load_registry
 from ledgerfix.specs import STATUS_OK
@@ -102,7 +103,7 @@ def stream_requests_per_hour(
         merged = merged.persist()
         watermark = merged.agg(F.max("latest_seen")).first()[0]
         closing = F.lit(False) if watermark is None else (
-            F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(watermark) - lag)
+            F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= plain_time(watermark) - lag)
         newly = merged.where(F.col("emitted").isNull() & closing)
         write_batch(newly.select("tabella", "window_start", "requests"), f"{output}/closed", batch_id)
         final = merged.withColumn(

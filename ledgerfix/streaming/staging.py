@@ -140,7 +140,7 @@ def stream_malformed_alerts(
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
-    try:
-        return spark.read.schema(ALERT_SCHEMA).parquet(output).select(*ALERT_SCHEMA.fieldNames())
-    except Exception:  # no alert written yet
+    path = spark._jvm.org.apache.hadoop.fs.Path(output)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):  # no alert written yet
         return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA).parquet(output).select(*ALERT_SCHEMA.fieldNames())

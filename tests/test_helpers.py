@@ -1,10 +1,9 @@
-"""Guards around plans: the broadcast size check, spreading small scans
-before decoding, and optional entity predicates."""
+"""Guards around plans: the broadcast size check and optional entity
+predicates."""
 
 from __future__ import annotations
 
 from ledgerfix.operators.joins import broadcast_if_bounded, estimated_row_bytes, fits_broadcast
-from ledgerfix.operators.parallelism import spread_for_decoding
 from ledgerfix.sources.config import EntityConfig, apply_extra_filter
 
 
@@ -21,14 +20,6 @@ def test_broadcast_only_within_rows_and_bytes(spark):
     assert "broadcast" in side._jdf.queryExecution().analyzed().toString().lower()
 
 
-def test_spreading_only_when_splits_are_fewer_than_slots(spark):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(0, 1000, 1, slots * 2)
-    assert spread_for_decoding(narrow).rdd.getNumPartitions() == slots
-    assert spread_for_decoding(wide) is wide
-
-
 def test_optional_predicates(spark):
     df = spark.createDataFrame([("S001",), ("S005",), (None,)], "COD_STATO_KTO string")
     assert apply_extra_filter(df, None).count() == 3

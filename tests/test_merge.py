@@ -1,5 +1,4 @@
-"""Merging corrected rows into master snapshots keeps untouched rows and
-replaces each corrected key by the rows of its latest load."""
+"""Merged master snapshots hold every stored row once, marked with its latest load."""
 
 from __future__ import annotations
 
@@ -9,20 +8,17 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerfix.plans import folder
-from ledgerfix.plans.merge import merge_into_monthly_masters, merge_snapshot
+from ledgerfix.plans.merge import mark_corrected, merge_into_monthly_masters
 from ledgerfix.sources.tables import Tables
 from tests.conftest import data_dir
 
 
-def test_merge_snapshot_laws(spark):
-    master = spark.createDataFrame(
-        [("a", 1, "old"), ("a", 1, "old"), ("b", 1, "keep"), ("c", 2, "old")], "k string, m int, v string")
+def test_each_stored_row_stays_once(spark):
+    master = spark.createDataFrame([("a", 1, "x"), ("a", 1, "x"), ("a", 1, "out"), ("b", 1, None)], "k string, m int, v string")
     corrected = spark.createDataFrame(
-        [("a", 1, "new1", 5), ("a", 1, "new2", 7), ("a", 1, "new2", 7), ("c", 2, "x", 3), ("d", 1, "add", 1)],
-        "k string, m int, v string, request_id long")
-    got = collections.Counter(tuple(r) for r in merge_snapshot(master, corrected, ["k", "m"]).collect())
-    assert got == collections.Counter({
-        ("a", 1, "new2", 7): 2, ("b", 1, "keep", None): 1, ("c", 2, "x", 3): 1, ("d", 1, "add", 1): 1})
+        [("a", 1, "x", 5), ("a", 1, "x", 7), ("a", 1, "x", 7), ("b", 1, None, 3)], "k string, m int, v string, request_id long")
+    got = collections.Counter(tuple(r) for r in mark_corrected(master, corrected).collect())
+    assert got == collections.Counter({("a", 1, "x", 7): 2, ("a", 1, "out", None): 1, ("b", 1, None, 3): 1})
 
 
 def test_merge_into_masters(spark, scratch):
@@ -38,3 +34,4 @@ def test_merge_into_masters(spark, scratch):
     assert expected_untouched.exceptAll(untouched).count() == 0
     assert summary["REAGDG"].merged_rows == merged.count()
     assert summary["REAGDG"].corrected_rows > 0
+    assert all(r.merged_rows == r.master_rows for r in summary.values())
