@@ -4,7 +4,8 @@ Every round hangs the neighbours of each node below the smallest node it can
 see, so a component becomes a star around its smallest node after a number of
 rounds that grows with the logarithm of its size. A node with very many
 neighbours is only grouped with partial aggregates and joined, both of which
-Spark splits. Each round is checkpointed on shared storage.
+Spark splits; while the edges are few enough, the smallest neighbours are
+broadcast instead. Each round is checkpointed on shared storage.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfix.operators.joins import broadcast_if_bounded
 from ledgerfix.sources.workspace import checkpoint_dir
 
 
@@ -26,12 +28,15 @@ def connect(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     stars = edges.where(F.col(a) != F.col(b)).select(high, low).distinct().checkpoint()
     before = None
     while (now := _signature(stars)) != before:
-        before = now
+        before, size = now, now[0]
         ends = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = ends.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        hung = ends.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least, _ = broadcast_if_bounded(least, known_rows=2 * size)
+        # Each edge is hung from its larger end alone, so the edges never outgrow those of the round before.
+        hung = ends.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         least = hung.groupBy("u").agg(F.min("v").alias("m"))
-        rest = hung.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        nearest, _ = broadcast_if_bounded(least, known_rows=size)
+        rest = hung.join(nearest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         stars = rest.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
     roots = stars.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return stars.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)

@@ -113,6 +113,11 @@ def _overlap(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return ((one == other).mean(axis=1) - COLLISION) / (1 - COLLISION)
 
 
+def _sizes_allow(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes can overlap enough: at best the smaller is part of the larger."""
+    return 100 * np.minimum(one, other) >= PERCENT * np.maximum(one, other)
+
+
 def _first_band(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The number of the first band in which two sketches each agree."""
     return (one == other)[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
@@ -123,8 +128,10 @@ def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in whole_blocks(batches):
         node = table.column("node").to_numpy()
         best, partner = np.full(len(node), PERCENT / 100 - MARGIN), np.full(len(node), -1)
-        rows = _registers(table.column("sketch"))
+        rows, size = _registers(table.column("sketch")), table.column("size").to_numpy()
         for one, other in row_pairs(table):
+            ok = _sizes_allow(size[one], size[other])
+            one, other = one[ok], other[ok]
             overlap = _overlap(rows[one], rows[other])
             better = overlap > best[other]
             best[other[better]], partner[other[better]] = overlap[better], one[better]
@@ -140,10 +147,11 @@ def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     the first of them.
     """
     for table in whole_blocks(batches):
-        node, root, part, alone, band = (table.column(c).to_numpy() for c in ("node", "root", "part", "alone", "band"))
+        node, root, part, alone, band, size = (
+            table.column(c).to_numpy() for c in ("node", "root", "part", "alone", "band", "size"))
         rows, number = _registers(table.column("sketch")), band.view(np.uint64) % np.uint64(BANDS)
         for one, other in row_pairs(table):
-            ok = (root[one] != root[other]) & (alone[one] | (part[one] != part[other]))
+            ok = (root[one] != root[other]) & (alone[one] | (part[one] != part[other])) & _sizes_allow(size[one], size[other])
             one, other = one[ok], other[ok]
             ok = _overlap(rows[one], rows[other]) >= PERCENT / 100 - MARGIN
             one, other = one[ok], other[ok]
@@ -164,17 +172,17 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets overlap enough."""
+    """The pairs (a, b) whose full sets overlap enough; a pair of repeated ids may come more than once."""
     pairs = pairs.distinct().checkpoint()
     ends = [pairs.select(F.col(end).alias("doc_id")).distinct() for end in ("a", "b")]
-    wanted, _ = broadcast_if_bounded(ends[0].union(ends[1]).distinct().checkpoint())
+    wanted, _ = broadcast_if_bounded(ends[0].union(ends[1]).checkpoint())
     sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full, "node long, shingles binary").checkpoint()
     # Few sets may belong to very many pairs, and are then sent to the pairs.
     if (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:
         sets = F.broadcast(sets)
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
-    return pairs.join(one, "a").join(other, "b").mapInArrow(_linked, "a long, b long").distinct().checkpoint()
+    return pairs.join(one, "a").join(other, "b").mapInArrow(_linked, "a long, b long").checkpoint()
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -191,22 +199,22 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = docs.mapInArrow(_sign, "doc_id long, n_shingles long, set_key binary, sketch binary").checkpoint()
     nodes = signed.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("sketch").alias("sketch")).checkpoint()
-    sketches = nodes.select("node", "sketch").dropDuplicates(["node"])
+        F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("size")).checkpoint()
+    sketches = nodes.select("node", "sketch", "size").dropDuplicates(["node"])
 
     bands = nodes.select("node", "sketch").mapInArrow(_band_keys, "band long, node long")
     met = deal_parts(bands, "band", "node").checkpoint()
 
     near = gather(with_first_part(met, "band").select("node", "block").join(sketches, "node"), "node")
-    links = _confirm(near.mapInArrow(_nearest, "a long, b long"), docs)
+    groups = connect(_confirm(near.mapInArrow(_nearest, "a long, b long"), docs))
 
-    labelled = met.join(connect(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    labelled = met.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     rest = with_every_part(labelled.join(mixed.select("band"), "band"), "band").drop("parts")
     rest = gather(rest.join(sketches, "node"), "node")
-    links = links.unionByName(_confirm(rest.mapInArrow(_apart, "a long, b long"), docs))
+    links = _confirm(rest.mapInArrow(_apart, "a long, b long"), docs)
 
-    roots = connect(links)
+    roots = connect(links.unionByName(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     same = nodes.join(roots, "node", "left").select("set_key", F.coalesce("root", "node").alias("component_id"))
     return signed.drop("sketch").join(same, "set_key", "left").select(
         "doc_id", "n_shingles",
