@@ -23,6 +23,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerfix import specs
 from ledgerfix.functions.periods import previous_month, previous_month_col
 from ledgerfix.operators import anomalies, apply, counts, links, rating, registry, reports, sampling, sketches
 from ledgerfix.operators.measures import valid_measure_rows
@@ -238,6 +239,13 @@ def select_corrected_accounts(spark: SparkSession, root: str) -> DataFrame:
     return sel.select_corrected_accounts(t.readdr, keys, month=run.reference_month)
 
 
+def look_up_account(spark: SparkSession, root: str) -> DataFrame:
+    """All rows stored under the smallest account key that the most recent READDR request's file corrects."""
+    key = specs.ACCOUNTS.key
+    first = select_corrected_accounts(spark, root).select(*key).orderBy(*key).first()
+    return sel.lookup_by_key(Tables(spark, root).readdr, first.asDict() if first else dict.fromkeys(key))
+
+
 def _selected_parents(t: Tables, code: str) -> tuple[DataFrame, jobs.CorrectionRun]:
     entity = ENTITIES[code]
     parent = ENTITIES[entity.parent]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerfix.operators.decode import decode_account_keys
 from ledgerfix.operators.numbering import number_rows
 from ledgerfix.operators.select import lookup_by_key, select_by_keys
-from ledgerfix.plans import jobs
+from ledgerfix.plans import folder, jobs
 from ledgerfix.sources.jdbc import append_rows_jdbc
 from ledgerfix.sources.snapshot import read_source_partitioned
 from ledgerfix.sources.tables import Tables, scan_correction_file
@@ -68,6 +68,13 @@ def test_lookup_by_key(spark):
     assert got.count() == expected >= 1
 
 
+def test_look_up_account_of_the_latest_file(spark):
+    root = data_dir("sf0.01")
+    least = min(tuple(r[c] for c in ACCOUNTS.key) for r in folder.select_corrected_accounts(spark, root).collect())
+    stored = [r for r in Tables(spark, root).readdr.collect() if tuple(r[c] for c in ACCOUNTS.key) == least]
+    assert sorted(map(str, folder.look_up_account(spark, root).collect())) == sorted(map(str, stored)) != []
+
+
 def test_partitioned_jdbc_snapshot_read(spark):
     url = "jdbc:derby:memory:ledgerfix_snapshot;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
