@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfix.operators.counts import summarize_file_outcomes
-from ledgerfix.plans.requests import Inputs, entity_rows_for_requests, requests_with_ref
-from ledgerfix.specs import STATUS_OK
+from ledgerfix.operators.joins import broadcast_if_bounded
+from ledgerfix.plans.requests import Inputs, request_keys, requested_months, requests_with_ref, rows_for_keys
+from ledgerfix.specs import ENTITIES, STATUS_OK
 
 
 def _whole_row(columns: list[str]) -> Column:
@@ -22,7 +23,8 @@ def _whole_row(columns: list[str]) -> Column:
 def mark_corrected(master: DataFrame, corrected: DataFrame) -> DataFrame:
     """The master's rows with `corrected_by`, the largest request id that selected the row.
 
-    `corrected` has the master's columns plus `request_id`. Loads re-extract rows
+    `corrected` has the master's columns plus `request_id`; rows are matched as a
+    whole, which suits narrow tables such as attributes. Loads re-extract rows
     of the master, so each stored row stays exactly once: a row that a predicate
     kept out of a load, or that no load named, has null.
     """
@@ -31,6 +33,18 @@ def mark_corrected(master: DataFrame, corrected: DataFrame) -> DataFrame:
     return master.withColumn("__row", _whole_row(master.columns)).join(selected, "__row", "left").drop("__row")
 
 
+def mark_corrected_keys(master: DataFrame, keys: DataFrame, on: list[str], predicate: str | None) -> DataFrame:
+    """As `mark_corrected`, for a master whose rows are selected by their own key.
+
+    `keys` has the columns `on` and the request `id`. Only keys are moved to the
+    master's rows while they fit a broadcast, so wide rows stay where they are.
+    """
+    last = keys.groupBy(*on).agg(F.max("id").cast("long").alias("__id"))
+    side, _ = broadcast_if_bounded(last)
+    selected = F.expr(predicate) if predicate and predicate.strip() else F.lit(True)
+    return master.join(side, on, "left").select(*master.columns, F.when(selected, F.col("__id")).alias("corrected_by"))
+
+
 def merge_into_monthly_masters(inputs: Inputs, targets: dict[str, str]) -> DataFrame:
     """Writes the merged customer, account and attribute snapshots; returns a summary.
 
@@ -39,7 +53,7 @@ def merge_into_monthly_masters(inputs: Inputs, targets: dict[str, str]) -> DataF
     """
     spark = inputs.staging.sparkSession
     outcomes = summarize_file_outcomes(inputs.staging, inputs.requests).select("id", "status")
-    reqs = requests_with_ref(inputs.requests).join(outcomes, "id").cache()
+    reqs = requests_with_ref(inputs.requests).join(outcomes, "id").checkpoint()
     masters = {
         "REAGDG": inputs.customers, "READDR": inputs.accounts,
         "REAATN": inputs.customer_attributes, "REAATR": inputs.account_attributes,
@@ -47,8 +61,12 @@ def merge_into_monthly_masters(inputs: Inputs, targets: dict[str, str]) -> DataF
     summary = []
     for code, master in masters.items():
         ok = reqs.where((F.col("tabella") == code) & (F.col("status") == STATUS_OK))
-        rows = entity_rows_for_requests(inputs, code, ok, 2_000_000).withColumnRenamed("id", "request_id")
-        merged = mark_corrected(master, rows)
+        keys = request_keys(inputs, code, ok)
+        if ENTITIES[code].parent:
+            rows = rows_for_keys(inputs, code, keys, requested_months(ok))
+            merged = mark_corrected(master, rows.withColumnRenamed("id", "request_id"))
+        else:
+            merged = mark_corrected_keys(master, keys, list(ENTITIES[code].key), inputs.predicates.get(code))
         merged.write.mode("errorifexists").parquet(targets[code])
         written = spark.read.parquet(targets[code])
         stats = written.agg(

@@ -44,10 +44,12 @@ def write_file_partition(
 def write_partitions(df: DataFrame, target: str, column: str = FILE_PARTITION_COLUMN) -> None:
     """Replaces, in one job, the partitions of every file id present in `df`.
 
-    Dynamic partition overwrite leaves files absent from `df` untouched.
+    Dynamic partition overwrite leaves files absent from `df` untouched. Rows are
+    brought together by file first, so a partition gets few files; Spark splits
+    the rows of a large file over several tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", F.col(column)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(target)
