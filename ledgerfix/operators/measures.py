@@ -30,6 +30,16 @@ def passing_measure_files(staging: DataFrame, requests: DataFrame, max_rows: int
     )
 
 
+def checked_measure_rows(
+    staging: DataFrame, requests: DataFrame, amount_type: str = AMOUNT_TYPE,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """(idFile, 14 typed columns, PERIODO_COMP, malformed) of every record of requested measure files."""
+    recs = records_of_layout(staging, requests, MEASURE, max_rows)
+    return derive_accrual_period(recs.select(
+        "idFile", malformed_reason(MEASURE).isNotNull().alias("malformed"), *measure_row_columns(amount_type)))
+
+
 def valid_measure_rows(
     staging: DataFrame, requests: DataFrame, amount_type: str = AMOUNT_TYPE,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -40,12 +50,8 @@ def valid_measure_rows(
     checked once, in one projection, and the result is pinned with a
     reliable checkpoint; the file verdicts and the rows both read it.
     """
-    recs = records_of_layout(staging, requests, MEASURE, max_rows)
-    decoded = recs.select(
-        "idFile", malformed_reason(MEASURE).isNotNull().alias("__bad"), *measure_row_columns(amount_type)
-    ).checkpoint(eager=True)
-    passing = decoded.groupBy("idFile").agg(F.max("__bad").alias("__bad")).where(~F.col("__bad"))
+    decoded = checked_measure_rows(staging, requests, amount_type, max_rows).checkpoint()
+    passing = decoded.groupBy("idFile").agg(F.max("malformed").alias("malformed")).where("not malformed")
     # At most one row per requested file.
     files, _ = broadcast_if_bounded(passing.select("idFile"), max_rows, known_rows=requests.count())
-    rows = decoded.join(files, "idFile", "left_semi").drop("__bad")
-    return derive_accrual_period(rows)
+    return decoded.join(files, "idFile", "left_semi").drop("malformed")

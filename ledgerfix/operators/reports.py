@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ledgerfix.functions.periods import month_index, previous_month_col
 from ledgerfix.functions.text import integer_from_text
 from ledgerfix.operators.decode import decode_keys
-from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
+from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, semi_join_bounded
 from ledgerfix.operators.layouts import records_of_layout, records_with_layouts
+from ledgerfix.sources.config import apply_extra_filter
 from ledgerfix.specs import ACCOUNTS, CUSTOMER, CUSTOMERS, ENTITIES, KEY_LAYOUTS, Entity
 
 
@@ -41,6 +42,17 @@ def _keys_with_ref(staging: DataFrame, requests: DataFrame, entity: Entity, max_
     return decode_keys(recs, KEY_LAYOUTS[entity.layout], keep=("idFile", "ref", "RecInput"))
 
 
+def _named_rows(source: DataFrame, keys: DataFrame, key: list[str], max_rows: int) -> DataFrame:
+    """The key columns of the source rows that `keys` names, repeats kept.
+
+    The scan is limited to the span of months in `keys`, and rows that no key
+    names are dropped before anything groups or joins what remains.
+    """
+    first, last = keys.agg(F.min("PERIODO_RIF"), F.max("PERIODO_RIF")).first()
+    months = source.where(F.col("PERIODO_RIF").between(F.lit(first), F.lit(last)))
+    return semi_join_bounded(months.select(*key), keys, key, max_rows)
+
+
 def correction_key_reconciliation(
     staging: DataFrame, requests: DataFrame, customers: DataFrame, accounts: DataFrame,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -57,9 +69,8 @@ def correction_key_reconciliation(
             F.count_if(month.isNotNull() & (month != F.col("ref"))).alias("stale"),
             F.count_if(month == F.col("ref")).alias("eligible"),
         )
-        eligible = keys.where(month == F.col("ref")).select("idFile", *key).distinct()
-        # One pass over the source: rows per key, reduced map-side, then one join.
-        src_rows = source.groupBy(*key).agg(F.count(F.lit(1)).alias("__rows"))
+        eligible = keys.where(month == F.col("ref")).select("idFile", *key).distinct().checkpoint()
+        src_rows = _named_rows(source, eligible, key, max_rows).groupBy(*key).agg(F.count(F.lit(1)).alias("__rows"))
         per_key = eligible.join(src_rows, key, "left")
         per_file = per_key.groupBy("idFile").agg(
             F.count(F.lit(1)).alias("distinct_keys"),
@@ -86,9 +97,10 @@ def unmatched_correction_keys(
     key = list(CUSTOMERS.key)
     keys = _keys_with_ref(staging, requests, CUSTOMERS, max_rows)
     eligible = keys.where(F.col("PERIODO_RIF") == F.col("ref"))
-    counted = eligible.groupBy("idFile", *key).agg(F.count(F.lit(1)).alias("n"))
+    counted = eligible.groupBy("idFile", *key).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     # Copies of a key are reduced map-side, so a hot key never builds a large hash side.
-    return counted.join(customers.select(*key).distinct(), key, "left_anti").select("idFile", *key, "n")
+    known = _named_rows(customers, counted, key, max_rows).distinct()
+    return counted.join(known, key, "left_anti").select("idFile", *key, "n")
 
 
 def stale_correction_records(
@@ -124,24 +136,32 @@ def _exact_sum(c: str) -> Column:
     return F.sum(F.col(c)).cast("decimal(38,6)")
 
 
-def measure_correction_totals(valid_rows: DataFrame) -> DataFrame:
+def _totals_of_passing_files(checked_rows: DataFrame, by: list[str]) -> DataFrame:
+    """(by, n, total) of the measure rows of files without a malformed record.
+
+    Rows are summed by file in one pass over the records; files that fail are
+    then dropped from the sums, which are few.
+    """
+    sums = checked_rows.groupBy("idFile", *by).agg(
+        F.count(F.lit(1)).alias("n"), _exact_sum("VALORE").alias("total"), F.max("malformed").alias("malformed")
+    ).checkpoint()
+    failing = sums.where("malformed").select("idFile").distinct()
+    return sums.join(failing, "idFile", "left_anti").groupBy(*by).agg(
+        F.sum("n").cast("long").alias("n"), _exact_sum("total").alias("total"))
+
+
+def measure_correction_totals(checked_rows: DataFrame) -> DataFrame:
     """Rows and exact total of valid measure corrections by bank, accrual month and code."""
-    return valid_rows.groupBy("BANCA", "PERIODO_COMP", "CODICE").agg(
-        F.count(F.lit(1)).alias("n"), _exact_sum("VALORE").alias("total")
-    )
+    return _totals_of_passing_files(checked_rows, ["BANCA", "PERIODO_COMP", "CODICE"])
 
 
-def backdated_measure_corrections(valid_rows: DataFrame) -> DataFrame:
+def backdated_measure_corrections(checked_rows: DataFrame) -> DataFrame:
     """How far back valid corrections accrue, by reference month and months of lag."""
-    back = valid_rows.where(
-        F.col("PERIODO_COMP").isNotNull() & (F.col("PERIODO_COMP") < F.col("PERIODO_RIF"))
-    ).select(
-        "PERIODO_RIF", "VALORE",
-        (month_index(F.col("PERIODO_RIF")) - month_index(F.col("PERIODO_COMP"))).cast("int").alias("months_back"),
-    )
-    return back.groupBy("PERIODO_RIF", "months_back").agg(
-        F.count(F.lit(1)).alias("n"), _exact_sum("VALORE").alias("total")
-    )
+    lag = (month_index(F.col("PERIODO_RIF")) - month_index(F.col("PERIODO_COMP"))).cast("int")
+    # Rows that aren't backdated still tell whether their file fails.
+    back = F.coalesce(F.col("PERIODO_COMP") < F.col("PERIODO_RIF"), F.lit(False))
+    rows = checked_rows.withColumn("months_back", F.when(back, lag))
+    return _totals_of_passing_files(rows, ["PERIODO_RIF", "months_back"]).where("months_back is not null")
 
 
 def orphan_attributes(attributes: DataFrame, parents: DataFrame, parent_key: list[str]) -> DataFrame:
@@ -159,14 +179,14 @@ def orphan_account_attributes(attributes: DataFrame, accounts: DataFrame) -> Dat
     return orphan_attributes(attributes, accounts, list(ENTITIES["REAATR"].parent_key))
 
 
-def unknown_measure_accounts(valid_rows: DataFrame, accounts: DataFrame) -> DataFrame:
+def unknown_measure_accounts(
+    valid_rows: DataFrame, accounts: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Valid measure corrections whose account has no row in the accounts of its month."""
-    acc = accounts.select(
-        integer_from_text(F.col("BANCA")).alias("BANCA"), "COD_UO", "NUM_PARTITA", "PERIODO_RIF"
-    ).distinct()
     key = ["BANCA", "COD_UO", "NUM_PARTITA", "PERIODO_RIF"]
-    missing = valid_rows.join(acc, key, "left_anti")
-    return missing.groupBy("idFile", *key).agg(F.count(F.lit(1)).alias("n"))
+    named = valid_rows.groupBy("idFile", *key).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    numbered = accounts.withColumn("BANCA", integer_from_text(F.col("BANCA")))
+    return named.join(_named_rows(numbered, named, key, max_rows).distinct(), key, "left_anti").select("idFile", *key, "n")
 
 
 def customer_correction_history(
@@ -185,10 +205,11 @@ def customer_correction_history(
         .where(F.col("PERIODO_RIF") == F.col("ref"))
         .select("id", "idFile", *key)
         .distinct()
+        .checkpoint()
     )
-    source = customers if predicate is None else customers.where(predicate)
     # Copies of a customer row change none of the results: keep one per key.
-    selected = source.select(*key).distinct().join(keys, key, "inner")
+    source = apply_extra_filter(customers, predicate)
+    selected = _named_rows(source, keys, key, max_rows).distinct().join(keys, key, "inner")
     return selected.groupBy("BANCA", "NDG").agg(
         F.count_distinct("id").alias("loads"),
         F.min("PERIODO_RIF").alias("first_month"),

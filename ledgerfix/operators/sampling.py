@@ -55,13 +55,16 @@ def sample_records_for_review(
     tagged = staging.select(
         "idFile", "RecInput", "DatiOut",
         F.spark_partition_id().alias("__part"),
-        F.rand(seed).alias("__u"),
+        F.struct(F.rand(seed).alias("u"), F.monotonically_increasing_id().alias("row")).alias("__draw"),
     )
     counts = tagged.groupBy("idFile", "__part").agg(F.count(F.lit(1)).alias("__n"))
     allocation = counts.groupBy("idFile").applyInPandas(_allocator(seed, percent), _ALLOCATION)
-    allocation = allocation.where(F.col("__take") > 0)
-    side, _ = broadcast_if_bounded(allocation, max_rows)
-    chosen = tagged.join(side, ["idFile", "__part"], "inner")
-    rank = F.row_number().over(Window.partitionBy("idFile", "__part").orderBy("__u"))
-    ranked = chosen.withColumn("__rank", rank)
-    return ranked.where(F.col("__rank") <= F.col("__take")).select("idFile", "RecInput", "DatiOut")
+    allocation, _ = broadcast_if_bounded(allocation.where(F.col("__take") > 0).checkpoint(), max_rows)
+    # Only random numbers are ranked; the records up to each cut-off are then read from the input.
+    draws = tagged.select("idFile", "__part", "__draw").join(allocation, ["idFile", "__part"])
+    rank = F.row_number().over(Window.partitionBy("idFile", "__part").orderBy("__draw"))
+    cuts = draws.withColumn("__rank", rank).where(F.col("__rank") == F.col("__take")).select(
+        "idFile", "__part", F.col("__draw").alias("__last"))
+    cuts, _ = broadcast_if_bounded(cuts.checkpoint(), max_rows)
+    chosen = tagged.join(cuts, ["idFile", "__part"]).where(F.col("__draw") <= F.col("__last"))
+    return chosen.select("idFile", "RecInput", "DatiOut")

@@ -70,20 +70,6 @@ def join_parent_attributes(
     return joined.select(*attr_cols, "DATA_VA")
 
 
-def measure_match_condition(source: DataFrame, corrections: DataFrame) -> Column:
-    """Equality on the 12 measure key columns; the bank compares as integers."""
-    conds = []
-    for src_col, corr_col in MEASURE_KEY_TO_CORRECTION.items():
-        if src_col == "BANCA":
-            conds.append(integer_from_text(source["BANCA"]) == corrections["BANCA"])
-        else:
-            conds.append(source[src_col] == corrections[corr_col])
-    cond = conds[0]
-    for c in conds[1:]:
-        cond = cond & c
-    return cond
-
-
 def measure_source_keys(measures: DataFrame) -> DataFrame:
     """Source measure rows with the bank as integer, for matching corrections."""
     return measures.withColumn("__bank", integer_from_text(F.col("BANCA")))

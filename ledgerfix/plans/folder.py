@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerfix import specs
 from ledgerfix.functions.periods import previous_month, previous_month_col
 from ledgerfix.operators import anomalies, apply, counts, links, rating, registry, reports, sampling, sketches
-from ledgerfix.operators.measures import valid_measure_rows
+from ledgerfix.operators.measures import checked_measure_rows, valid_measure_rows
 from ledgerfix.operators import decode as dec
 from ledgerfix.operators.accrual import derive_accrual_period as _derive_accrual
 from ledgerfix.operators.layouts import records_of_layout
@@ -375,13 +375,13 @@ def repeated_customer_keys(spark: SparkSession, root: str) -> DataFrame:
 def measure_correction_totals(spark: SparkSession, root: str) -> DataFrame:
     """Valid measure corrections totalled by bank, accrual month and code."""
     t = Tables(spark, root)
-    return reports.measure_correction_totals(valid_measure_rows(t.reaex6, t.semaforo))
+    return reports.measure_correction_totals(checked_measure_rows(t.reaex6, t.semaforo))
 
 
 def backdated_measure_corrections(spark: SparkSession, root: str) -> DataFrame:
     """How far back valid measure corrections accrue."""
     t = Tables(spark, root)
-    return reports.backdated_measure_corrections(valid_measure_rows(t.reaex6, t.semaforo))
+    return reports.backdated_measure_corrections(checked_measure_rows(t.reaex6, t.semaforo))
 
 
 def orphan_customer_attributes(spark: SparkSession, root: str) -> DataFrame:

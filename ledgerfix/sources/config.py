@@ -41,10 +41,6 @@ def load_entity_configs(config_tables: DataFrame) -> dict[str, EntityConfig]:
     }
 
 
-def entity_config(config_tables: DataFrame, code: str) -> EntityConfig:
-    return load_entity_configs(config_tables).get(code, EntityConfig(code, None, None, None, None))
-
-
 def apply_extra_filter(df: DataFrame, predicate: Column | str | None) -> DataFrame:
     """Keeps rows where the optional predicate is true; None keeps every row.
 
