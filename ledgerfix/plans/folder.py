@@ -133,13 +133,13 @@ def find_malformed_records(spark: SparkSession, root: str) -> DataFrame:
 
 # --- correction jobs on the most recent request of each table -------------
 
-def _written(spark: SparkSession, result: jobs.JobResult, run: jobs.CorrectionRun, target_name: str) -> DataFrame:
+def _written(t: Tables, result: jobs.JobResult, run: jobs.CorrectionRun, code: str) -> DataFrame:
     """Writes an OK result over its file's partition of a fresh target and
     returns what the target now holds for the file; other statuses write
     nothing and return no rows."""
     if not result.ok:
         return result.rows
-    target = f"{work_folder(spark, 'targets')}/{target_name}"
+    spark, target = t.spark, _targets(t)[code]
     jobs.write_result(result, target, run.file_id)
     return read_file_partition(spark, target, run.file_id, result.rows.schema)
 
@@ -148,7 +148,7 @@ def correct_customers(spark: SparkSession, root: str) -> DataFrame:
     """Corrected customers of the most recent REAGDG request."""
     t = Tables(spark, root)
     run = _run_for(t, "REAGDG")
-    return _written(spark, jobs.correct_customers(t.reaex6, t.reagdg, run, _predicate(t, "REAGDG")), run, "reagdg")
+    return _written(t, jobs.correct_customers(t.reaex6, t.reagdg, run, _predicate(t, "REAGDG")), run, "REAGDG")
 
 
 def correct_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
@@ -156,14 +156,14 @@ def correct_customer_attributes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     run = _run_for(t, "REAATN")
     result = jobs.correct_customer_attributes(t.reaex6, t.reagdg, t.reaatn, run, _predicate(t, "REAATN"))
-    return _written(spark, result, run, "reaatn")
+    return _written(t, result, run, "REAATN")
 
 
 def correct_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Corrected accounts of the most recent READDR request, under the configured predicate."""
     t = Tables(spark, root)
     run = _run_for(t, "READDR")
-    return _written(spark, jobs.correct_accounts(t.reaex6, t.readdr, run, _predicate(t, "READDR")), run, "readdr")
+    return _written(t, jobs.correct_accounts(t.reaex6, t.readdr, run, _predicate(t, "READDR")), run, "READDR")
 
 
 def correct_account_attributes(spark: SparkSession, root: str) -> DataFrame:
@@ -171,21 +171,21 @@ def correct_account_attributes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     run = _run_for(t, "REAATR")
     result = jobs.correct_account_attributes(t.reaex6, t.readdr, t.reaatr, run, _predicate(t, "REAATR"))
-    return _written(spark, result, run, "reaatr")
+    return _written(t, result, run, "REAATR")
 
 
 def correct_measures(spark: SparkSession, root: str) -> DataFrame:
     """Typed, lineage-stamped measure corrections of the most recent READVC request."""
     t = Tables(spark, root)
     run = _run_for(t, "READVC")
-    return _written(spark, jobs.correct_measures(t.reaex6, run), run, "readvc")
+    return _written(t, jobs.correct_measures(t.reaex6, run), run, "READVC")
 
 
 def correct_measure_source_rows(spark: SparkSession, root: str) -> DataFrame:
     """Source measure rows of the most recent READVC request, accruing to the month before it."""
     t = Tables(spark, root)
     run = _run_for(t, "READVC")
-    return _written(spark, jobs.correct_measure_source_rows(t.reaex6, t.readvc, run), run, "readvc-source")
+    return _written(t, jobs.correct_measure_source_rows(t.reaex6, t.readvc, run), run, "READVC")
 
 
 # --- steps of the jobs, over all files -------------------------------------
@@ -443,9 +443,11 @@ def folder_now(t: Tables) -> dt.datetime:
     return max(x for x in (a, b[0], b[1]) if x is not None)
 
 
-def _targets(spark: SparkSession) -> dict[str, str]:
-    base = work_folder(spark, "targets")
-    return {code: f"{base}/{code.lower()}" for code in ENTITIES}
+def _targets(t: Tables) -> dict[str, str]:
+    """A fresh target for every entity, under the name that it is configured with."""
+    base, configs = work_folder(t.spark, "targets"), load_entity_configs(t.config_tables)
+    names = {code: configs[code].target if code in configs else None for code in ENTITIES}
+    return {code: f"{base}/{name or code.lower()}" for code, name in names.items()}
 
 
 def run_correction_request(spark: SparkSession, root: str) -> DataFrame:
@@ -456,7 +458,7 @@ def run_correction_request(spark: SparkSession, root: str) -> DataFrame:
     logs = work_folder(spark, "runlog")
     return requests.run_correction_request(
         spark, _inputs(t), t.subprocess_log, t.registro_mensile, int(req["id"]), as_of,
-        folder_now(t), _targets(spark), logs, work_folder(spark, "registry"),
+        folder_now(t), _targets(t), logs, work_folder(spark, "registry"),
     )
 
 
@@ -464,7 +466,7 @@ def process_request_queue(spark: SparkSession, root: str) -> DataFrame:
     """Runs every request of the folder, writing all targets and the registry."""
     t = Tables(spark, root)
     out = requests.process_request_queue(
-        _inputs(t), t.registro_mensile, _targets(spark), work_folder(spark, "registry")
+        _inputs(t), t.registro_mensile, _targets(t), work_folder(spark, "registry")
     )
     path = work_folder(spark, "outcomes")
     out.write.parquet(path)
@@ -476,7 +478,7 @@ def resume_after_stop(spark: SparkSession, root: str) -> DataFrame:
     after running them again into fresh targets, run log and registry."""
     t = Tables(spark, root)
     todo, outcomes = requests.rerun_after_stop(
-        spark, _inputs(t), t.subprocess_log, t.registro_mensile, folder_now(t), _targets(spark),
+        spark, _inputs(t), t.subprocess_log, t.registro_mensile, folder_now(t), _targets(t),
         work_folder(spark, "runlog"), work_folder(spark, "registry"),
     )
     outcomes.count()
@@ -517,7 +519,8 @@ def append_measure_corrections(spark: SparkSession, root: str) -> DataFrame:
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     rows = requests.measure_loads(t.reaex6, t.semaforo)
     jdbc.append_measures_jdbc(rows, url, "MEASURE_CORRECTIONS", batch_size=500, properties=props)
-    back = jdbc.read_table_jdbc(spark, url, "MEASURE_CORRECTIONS", props)
+    parts = load_entity_configs(t.config_tables)["READVC"].num_partitions
+    back = jdbc.read_table_jdbc(spark, url, "MEASURE_CORRECTIONS", "BANCA", parts, props)
     schema = {f.name: f.dataType for f in measure_target_schema().fields}
     return back.select(*[F.col(c).cast(schema[c]).alias(c) for c in jdbc.MEASURE_TABLE_COLUMNS])
 
@@ -636,6 +639,7 @@ def stream_measure_corrections(spark: SparkSession, root: str) -> DataFrame:
     q = st_staging.stream_measure_corrections(
         st_staging.read_staging_stream(spark, t.path("reaex6")), t.semaforo, out, chk)
     q.awaitTermination()
+    st_staging.publish_measure_corrections(spark, out)
     return st_staging.delivered_measure_corrections(spark, out)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfix.sources.config import apply_extra_filter
+from ledgerfix.sources.config import EntityConfig, apply_extra_filter
 
 
 def snapshot(source: DataFrame, month: int, predicate: Column | str | None = None) -> DataFrame:
@@ -49,3 +49,12 @@ def read_source_partitioned(
         url, query, column=split_column, lowerBound=int(lo), upperBound=int(hi) + 1,
         numPartitions=max(1, int(num_partitions)), properties=props,
     )
+
+
+def read_configured_source(
+    spark: SparkSession, url: str, table: str, month: int, split_column: str, config: EntityConfig,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """One month of a relational source, read with the partition count and predicate configured for its entity."""
+    return read_source_partitioned(
+        spark, url, table, month, split_column, config.num_partitions or 1, config.additional_where, properties)

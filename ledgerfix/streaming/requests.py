@@ -11,7 +11,7 @@ from ledgerfix.functions.periods import plain_time
 from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from ledgerfix.operators.registry import REGISTRY_KEY, loads_as_registry_rows, upsert_load_registry
 from ledgerfix.specs import STATUS_OK
-from ledgerfix.streaming.sinks import read_batches, read_latest_batch, schema_of, write_batch
+from ledgerfix.streaming.sinks import read_batches, read_current, read_latest_batch, schema_of, write_batch
 
 REGISTRY_SCHEMA = schema_of(
     "provenienza string, tipo_caricamento string, banca string, tabella string, semaforo_id bigint"
@@ -54,8 +54,9 @@ def current_registry(spark: SparkSession, output: str, registry: DataFrame) -> D
 
 
 WINDOW_STATE_SCHEMA = schema_of(
-    "tabella string, window_start timestamp_ntz, requests bigint, latest_seen timestamp_ntz, emitted string"
+    "tabella string, window_start timestamp_ntz, requests bigint, latest_seen timestamp_ntz"
 )
+WINDOW_KEY = ["tabella", "window_start"]
 
 
 def stream_requests_per_hour(
@@ -65,10 +66,9 @@ def stream_requests_per_hour(
     """Distinct requests per table and hour of request time.
 
     Rows more than `lateness` behind the latest request time seen are late
-    and dropped by the watermark. After every batch the window counts are
-    upserted into `<output>/windows`, and each window whose end the
-    watermark has passed is appended once to `<output>/closed`, the log of
-    final windows.
+    and dropped by the watermark. Every batch writes the window counts that it
+    changed to `<output>/windows`, and each window whose end the watermark has
+    passed is appended once to `<output>/closed`, the log of final windows.
     """
     # Watermarks need a zoned timestamp; wall-clock times convert both ways
     # through the session time zone.
@@ -87,42 +87,27 @@ def stream_requests_per_hour(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state_root = f"{output}/windows"
-        previous = read_latest_batch(spark, state_root, WINDOW_STATE_SCHEMA, before=batch_id)
-        updates = batch.select("tabella", "window_start", "requests", "latest_seen",
-                               F.lit(None).cast("string").alias("emitted"))
-        merged = updates
-        if previous is not None:
-            carried = previous.join(updates.select("tabella", "window_start"), ["tabella", "window_start"],
-                                    "left_anti")
-            emitted = previous.select("tabella", "window_start", F.col("emitted").alias("__was"))
-            merged = carried.unionByName(
-                updates.drop("emitted").join(emitted, ["tabella", "window_start"], "left")
-                .withColumnRenamed("__was", "emitted")
-            )
-        merged = merged.persist()
-        watermark = merged.agg(F.max("latest_seen")).first()[0]
-        closing = F.lit(False) if watermark is None else (
-            F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= plain_time(watermark) - lag)
-        newly = merged.where(F.col("emitted").isNull() & closing)
-        write_batch(newly.select("tabella", "window_start", "requests"), f"{output}/closed", batch_id)
-        final = merged.withColumn(
-            "emitted", F.when(F.col("emitted").isNull() & closing, F.lit(str(batch_id))).otherwise(F.col("emitted"))
-        )
-        write_batch(final, state_root, batch_id)
-        merged.unpersist()
+        write_batch(batch.select(*WINDOW_STATE_SCHEMA.fieldNames()), f"{output}/windows", batch_id)
+        latest = lambda before: read_batches(spark, f"{output}/windows", WINDOW_STATE_SCHEMA, before=before).agg(
+            F.max("latest_seen")).first()[0]
+        was, now = latest(batch_id), latest(batch_id + 1)
+        # A closed window gets no more rows, so it closes in exactly one batch.
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        closing = F.lit(False) if now is None else end <= plain_time(now) - lag
+        if was is not None:
+            closing = closing & (end > plain_time(was) - lag)
+        windows = read_current(spark, f"{output}/windows", WINDOW_STATE_SCHEMA, WINDOW_KEY, before=batch_id + 1)
+        write_batch(windows.where(closing).select(*HOURLY_SCHEMA.fieldNames()), f"{output}/closed", batch_id)
 
     return _start(hourly.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, trigger)
 
 
 def closed_windows(spark: SparkSession, output: str) -> DataFrame:
     """Windows emitted as final, each once, in the order the watermark closed them."""
-    return read_batches(spark, f"{output}/closed", HOURLY_SCHEMA)
+    return read_batches(spark, f"{output}/closed", HOURLY_SCHEMA).drop("batch")
 
 
 def current_requests_per_hour(spark: SparkSession, output: str) -> DataFrame:
     """Every window's count: final for closed windows, running for open ones."""
-    latest = read_latest_batch(spark, f"{output}/windows", WINDOW_STATE_SCHEMA)
-    if latest is None:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    return latest.select(*HOURLY_SCHEMA.fieldNames())
+    windows = read_current(spark, f"{output}/windows", WINDOW_STATE_SCHEMA, WINDOW_KEY)
+    return windows.select(*HOURLY_SCHEMA.fieldNames())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
@@ -33,33 +34,39 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def _batches(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """The batches whose output is complete; a batch that failed midway is written again when it is replayed."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    return sorted(int(f.getPath().getParent().getName().split("=", 1)[1]) for f in found)
 
 
-def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Every batch's output as one table (empty when no batch ran)."""
-    if not _batches(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/batch=*").select(*schema.fieldNames())
+def read_batches(
+    spark: SparkSession, root: str, schema: StructType, after: int = -1, before: int | None = None
+) -> DataFrame:
+    """The output of every batch after and before the given ones, with its `batch` (empty when there is none)."""
+    wanted = [b for b in batch_ids(spark, root) if b > after and (before is None or b < before)]
+    if not wanted:
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("int"))
+    reader = spark.read.schema(schema).option("basePath", root)
+    return reader.parquet(*[batch_path(root, b) for b in wanted])
 
 
 def read_latest_batch(
     spark: SparkSession, root: str, schema: StructType, before: int | None = None
 ) -> DataFrame | None:
     """The output of the latest batch (below `before` if given), or None."""
-    batches = [b for b in _batches(spark, root) if before is None or b < before]
+    batches = [b for b in batch_ids(spark, root) if before is None or b < before]
     if not batches:
         return None
     return spark.read.schema(schema).parquet(batch_path(root, batches[-1])).select(*schema.fieldNames())
+
+
+def read_current(
+    spark: SparkSession, root: str, schema: StructType, key: list[str], before: int | None = None
+) -> DataFrame:
+    """The last row written for every key, where each batch wrote only the rows it changed."""
+    values = [c for c in schema.fieldNames() if c not in key]
+    rows = read_batches(spark, root, schema, before=before)
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("__last")).select(
+        *key, "__last.*").select(*schema.fieldNames())

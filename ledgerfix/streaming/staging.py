@@ -12,8 +12,9 @@ from ledgerfix.operators.decode import measure_row_columns
 from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from ledgerfix.operators.layouts import file_layouts
 from ledgerfix.operators.validate import malformed_reason, malformed_reason_by_layout
+from ledgerfix.sources.workspace import path_exists
 from ledgerfix.specs import MEASURE, MEASURE_ROW_COLUMNS
-from ledgerfix.streaming.sinks import schema_of, read_batches, read_latest_batch, write_batch
+from ledgerfix.streaming.sinks import batch_ids, read_batches, read_current, schema_of, write_batch
 
 STAGING_SCHEMA = "idFile string, RecInput string, DatiOut string"
 CORRECTION_SCHEMA = schema_of(
@@ -71,8 +72,8 @@ def stream_measure_corrections(
 
     Each batch writes the typed rows of its well-formed records and the ids
     of the files in which it found a malformed record, both keyed by batch
-    id. `delivered_measure_corrections` serves the rows of files never seen
-    failing, so no row of a failing file is delivered.
+    id. These rows are held back: a later record may still fail their file.
+    `publish_measure_corrections` delivers them once the files are complete.
     """
     processes, _ = broadcast_if_bounded(measure_file_processes(requests), max_rows)
 
@@ -94,19 +95,31 @@ def stream_measure_corrections(
     return _start(records.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
 
+def publish_measure_corrections(spark: SparkSession, output: str) -> None:
+    """Delivers the rows held back so far, but none of files with a malformed record.
+
+    To be called when all records of the files that have landed were processed, as
+    after a run that drained its input. Each held batch is delivered once.
+    """
+    landed, delivered = (batch_ids(spark, f"{output}/{part}") for part in ("rows", "published"))
+    last = delivered[-1] if delivered else -1
+    if not landed or landed[-1] <= last:
+        return
+    rows = read_batches(spark, f"{output}/rows", CORRECTION_SCHEMA, after=last)
+    failed = read_batches(spark, f"{output}/failed", FAILED_SCHEMA).select(F.col("idFile").alias("COD_ID_FILE_RETT"))
+    kept = rows.join(failed.distinct(), "COD_ID_FILE_RETT", "left_anti")
+    write_batch(kept.select(*CORRECTION_SCHEMA.fieldNames()), f"{output}/published", landed[-1])
+
+
 def delivered_measure_corrections(spark: SparkSession, output: str) -> DataFrame:
-    """Rows delivered so far: those of files with no malformed record seen."""
-    rows = read_batches(spark, f"{output}/rows", CORRECTION_SCHEMA)
-    failed = read_batches(spark, f"{output}/failed", FAILED_SCHEMA).distinct()
-    return rows.join(
-        failed.withColumnRenamed("idFile", "COD_ID_FILE_RETT"), "COD_ID_FILE_RETT", "left_anti"
-    ).select(*CORRECTION_SCHEMA.fieldNames())
+    """The rows published so far."""
+    return read_batches(spark, f"{output}/published", CORRECTION_SCHEMA).drop("batch")
 
 
 def stream_file_record_counts(
     records: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running per-file counts; each batch writes the complete, current table."""
+    """Running per-file counts; each batch writes the counts that it changed."""
     counts = records.groupBy("idFile").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("RecInput").isNull()).alias("null_records"),
@@ -116,12 +129,11 @@ def stream_file_record_counts(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, output, batch_id)
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint, trigger)
+    return _start(counts.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, trigger)
 
 
 def current_file_record_counts(spark: SparkSession, output: str) -> DataFrame:
-    latest = read_latest_batch(spark, output, COUNTS_SCHEMA)
-    return latest if latest is not None else spark.createDataFrame([], COUNTS_SCHEMA)
+    return read_current(spark, output, COUNTS_SCHEMA, ["idFile"])
 
 
 def stream_malformed_alerts(
@@ -140,7 +152,6 @@ def stream_malformed_alerts(
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
-    path = spark._jvm.org.apache.hadoop.fs.Path(output)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):  # no alert written yet
+    if not path_exists(spark, output):  # no alert written yet
         return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.schema(ALERT_SCHEMA).parquet(output).select(*ALERT_SCHEMA.fieldNames())

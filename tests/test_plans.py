@@ -12,8 +12,9 @@ from ledgerfix.operators.decode import decode_account_keys
 from ledgerfix.operators.numbering import number_rows
 from ledgerfix.operators.select import lookup_by_key, select_by_keys
 from ledgerfix.plans import folder, jobs
-from ledgerfix.sources.jdbc import append_rows_jdbc
-from ledgerfix.sources.snapshot import read_source_partitioned
+from ledgerfix.sources.jdbc import append_rows_jdbc, read_table_jdbc
+from ledgerfix.sources.config import EntityConfig
+from ledgerfix.sources.snapshot import read_configured_source, read_source_partitioned
 from ledgerfix.sources.tables import Tables, scan_correction_file
 from ledgerfix.specs import ACCOUNTS
 from tests.conftest import data_dir
@@ -88,3 +89,8 @@ def test_partitioned_jdbc_snapshot_read(spark):
         got = read_source_partitioned(spark, url, "ACCOUNTS_SRC", 202512, "ROW_ID", parts,
                                       predicate="COD_STATO_KTO <> 'S005'", properties=props)
         assert sorted(tuple(r) for r in got.collect()) == expected
+    config = EntityConfig("READDR", "accounts", "COD_STATO_KTO <> 'S005'", 4, None)
+    got = read_configured_source(spark, url, "ACCOUNTS_SRC", 202512, "ROW_ID", config, props)
+    assert got.rdd.getNumPartitions() == 4 and sorted(tuple(r) for r in got.collect()) == expected
+    back = read_table_jdbc(spark, url, "ACCOUNTS_SRC", "ROW_ID", 3, props)
+    assert back.rdd.getNumPartitions() == 3 and sorted(map(str, back.collect())) == sorted(map(str, df.collect()))

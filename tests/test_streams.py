@@ -55,6 +55,9 @@ def test_staging_streams_survive_a_restart(spark, scratch):
     copy_into(spark, landed[2:], inbox)
     run_all()
     run_all()  # nothing new: a replay must not change anything
+    assert ss.delivered_measure_corrections(spark, out_m).count() == 0  # a later record may still fail a file
+    ss.publish_measure_corrections(spark, out_m)
+    ss.publish_measure_corrections(spark, out_m)  # nothing new to deliver
 
     want_rows = measure_loads(t.reaex6, t.semaforo)
     latest = t.semaforo.where(F.col("tabella") == "READVC").groupBy("idFile").agg(
