@@ -129,7 +129,7 @@ def test_jdbc_append_round_trip(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "N int, S string").withColumn("S", F.col("S"))
     append_rows_jdbc(df, url, "ROUND_TRIP", batch_size=1, properties=props)
     append_rows_jdbc(df, url, "ROUND_TRIP", batch_size=1, properties=props)
-    back = sorted(tuple(r) for r in read_table_jdbc(spark, url, "ROUND_TRIP", props).collect())
+    back = sorted(tuple(r) for r in read_table_jdbc(spark, url, "ROUND_TRIP", "N", properties=props).collect())
     assert back == [(1, "a"), (1, "a"), (2, "b"), (2, "b")]
 
 

@@ -10,6 +10,16 @@ from tests.conftest import as_bag, data_dir, duck
 NAMES = folder.jobs_with_reference_sql()
 
 
+# These select rows only where the latest request names keys of the masters.
+FILLED = ["correct_accounts", "correct_account_attributes", "correct_measures", "correct_measure_source_rows"]
+
+
+@pytest.mark.parametrize("name", FILLED)
+def test_filled_job_matches_reference_sql(spark, name):
+    got = as_bag(getattr(folder, name)(spark, data_dir("sf0.01")).collect())
+    assert got and got == as_bag(duck("sf0.01").execute(folder.reference_sql(name)).fetchall())
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, name, scale):
