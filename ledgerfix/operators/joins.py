@@ -54,11 +54,12 @@ def broadcast_if_bounded(
 
 
 def semi_join_bounded(
-    big: DataFrame, keys: DataFrame, on: list[str], max_rows: int = DEFAULT_BROADCAST_ROWS
+    big: DataFrame, keys: DataFrame, on: list[str], max_rows: int = DEFAULT_BROADCAST_ROWS,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Rows of `big` whose `on` columns equal a row of `keys` (nulls never match).
 
     Repeated keys never multiply rows; repeated rows of `big` stay repeated.
     """
-    side, _ = broadcast_if_bounded(keys.select(*on), max_rows)
+    side, _ = broadcast_if_bounded(keys.select(*on), max_rows, known_rows)
     return big.join(side, on=on, how="left_semi").select(*big.columns)

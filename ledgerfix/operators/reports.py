@@ -48,9 +48,9 @@ def _named_rows(source: DataFrame, keys: DataFrame, key: list[str], max_rows: in
     The scan is limited to the span of months in `keys`, and rows that no key
     names are dropped before anything groups or joins what remains.
     """
-    first, last = keys.agg(F.min("PERIODO_RIF"), F.max("PERIODO_RIF")).first()
+    n, first, last = keys.agg(F.count(F.lit(1)), F.min("PERIODO_RIF"), F.max("PERIODO_RIF")).first()
     months = source.where(F.col("PERIODO_RIF").between(F.lit(first), F.lit(last)))
-    return semi_join_bounded(months.select(*key), keys, key, max_rows)
+    return semi_join_bounded(months.select(*key), keys, key, max_rows, known_rows=n)
 
 
 def correction_key_reconciliation(
