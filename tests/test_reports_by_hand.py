@@ -139,3 +139,12 @@ def test_measure_reports(world):
     assert rows(reports.backdated_measure_corrections(checked)) == []
     assert rows(reports.unknown_measure_accounts(valid_measure_rows(world.staging, world.requests), world.accounts)) == [
         ("M", 101, "00007", f"{'7':>24}", 202512, 1)]
+
+
+def test_backdated_corrections(spark, world):
+    records = [("M", measure("1"), payload("2", "__2503")), ("M", measure("1"), payload("0.25", "__2503")),
+               ("M", measure("1"), payload("7")), ("BAD", measure("1"), payload("9", "__2503")), ("BAD", None, None)]
+    staging = spark.createDataFrame(records, "idFile string, RecInput string, DatiOut string")
+    # March accrues nine months before December.
+    assert rows(reports.backdated_measure_corrections(checked_measure_rows(staging, world.requests))) == [
+        (202512, 9, 2, Decimal("2.250000"))]
