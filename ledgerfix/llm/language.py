@@ -46,8 +46,8 @@ def profile(texts: list[str | None]) -> np.ndarray:
     codes = _letter_numbers()[np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)].astype(np.int64)
     ends = np.cumsum([len((t or "").lower()) + 3 for t in texts])
     owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))[: len(codes)]
-    # A run of other characters counts as one gap.
-    keep = np.flatnonzero((codes > 0) | (np.roll(codes, 1) > 0))
+    # A run of other characters counts as one gap; each text begins with a gap of its own.
+    keep = np.flatnonzero((codes > 0) | (np.roll(codes, 1) > 0) | (np.diff(owner, prepend=-1) > 0))
     codes, owner = codes[keep], owner[keep]
     triples = (codes[:-2] << 20) | (codes[1:-1] << 10) | codes[2:]
     whole = (codes[1:-1] > 0) & (owner[:-2] == owner[2:])
