@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 
 import numpy as np
@@ -67,16 +68,20 @@ FURNITURE_TAGS = frozenset(
 OPEN_ENDED = frozenset("p li dt dd tr td th option".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 COMMENT_WORDS = frozenset("comment comments commentlist discussion disqus replies reply responses".split())
-FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+# What is marked so lists articles other than the page's own.
+LIST_WORDS = COMMENT_WORDS | frozenset("related teaser teasers".split())
+FURNITURE_WORDS = LIST_WORDS | frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs complementary consent "
     "contentinfo cookie cookies dialog disclaimer footer form gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice notification pagination pager popup promo promotion related search share sharing sidebar signup "
-    "skip social sponsor sponsored subscribe subscription teaser toolbar widget".split())
+    "newsletter notice notification pagination pager popup promo promotion search share sharing sidebar signup "
+    "skip social sponsor sponsored subscribe subscription toolbar widget".split())
 
 TOKEN = re.compile(
     r"<!--(?:.*?-->|.*)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)", re.S)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 LETTERS = re.compile(r"[a-z]+")
+# Names like has-sidebar tell what stands beside or in an element, not what it is.
+BESIDE = re.compile(r"(?<!\S)(?:has|with|without|no)[-_]\S*")
 
 
 @dataclass
@@ -87,15 +92,58 @@ class Block:
     linked: float
 
 
-def _furniture(tag: str, attributes: str, place: int) -> bool:
-    if tag in FURNITURE_TAGS:
-        return tag != "header" or place != ARTICLE  # an article's own header holds its title
-    if not attributes or tag in ("html", "body"):
-        return False
-    words = {w for m in NAMES.finditer(attributes) for w in LETTERS.findall((m[1] or m[2] or m[3] or "").lower())}
+@dataclass(eq=False)
+class Wrapper:
+    """A form or an element marked as furniture by name: layout if it holds the page's main element."""
+    lists: bool
+
+
+@dataclass(eq=False)
+class Article:
+    wrappers: tuple[Wrapper, ...]
+    words: float = 0
+
+
+@dataclass
+class Level:
+    """An element in which the place, the wrappers or the article changed, and how many of each tag are open in it."""
+    tag: str
+    place: int
+    wrappers: tuple[Wrapper, ...] = ()
+    article: Article | None = None
+    open: Counter[str] = field(default_factory=Counter)
+
+
+def _wrapper(tag: str, attributes: str, place: int) -> Wrapper | None:
+    if tag in ("html", "body") or not attributes and tag != "form":
+        return None
+    names = (BESIDE.sub("", (m[1] or m[2] or m[3] or "").lower()) for m in NAMES.finditer(attributes))
+    words = {w for name in names for w in LETTERS.findall(name)}
     if tag in ("article", "main"):
-        return bool(words & COMMENT_WORDS)
-    return bool(words & FURNITURE_WORDS) and not (place == ARTICLE and words & {"header"} and not words & COMMENT_WORDS)
+        marked = bool(words & COMMENT_WORDS)
+    else:
+        marked = bool(words & FURNITURE_WORDS) and not (place == ARTICLE and words & {"header"} and not words & COMMENT_WORDS)
+    return Wrapper(bool(words & LIST_WORDS)) if marked or tag == "form" else None
+
+
+def _layout(found: list[tuple[Block, Level]], mains: list[tuple[Wrapper, ...]], articles: list[Article]) -> set[Wrapper]:
+    """The wrappers around the page's <main> and its main article.
+
+    The main article is the longest of those in the fewest wrappers. One in a
+    wrapper must also be longer than the text that stays without it, or else
+    it is a teaser beside a text that has no article element.
+    """
+    layout = set(min(mains, key=len, default=()))
+    own = [a for a in articles if a.words and not any(w.lists for w in a.wrappers if w not in layout)]
+    if own:
+        best = min(own, key=lambda a: (len(set(a.wrappers) - layout), -a.words))
+        # Wrappers around both the article and other text don't set them apart.
+        rest = [(b, at) for b, at in found if b.place != FURNITURE and at.article is not best
+                and (layout.issuperset(at.wrappers) or at.wrappers == best.wrappers[: len(at.wrappers)] != best.wrappers)]
+        top = max((b.place for b, _ in rest), default=OUTSIDE)
+        if best.words > sum(b.words * (1 - b.linked) for b, _ in rest if b.place == top):
+            layout.update(best.wrappers)
+    return layout
 
 
 def blocks(page: str) -> list[Block]:
@@ -104,17 +152,21 @@ def blocks(page: str) -> list[Block]:
     Line breaks inside a block count as white space. End tags that are
     missing, and a page that breaks off, are tolerated.
     """
-    out: list[Block] = []
+    found: list[tuple[Block, Level]] = []
     text: list[str] = []
     linked = in_link = 0
-    # Elements in which the place changed: tag, place, and how many of that tag are open since.
-    inside: list[list] = [["", OUTSIDE, 1]]
+    inside = [Level("", OUTSIDE)]
+    mains: list[tuple[Wrapper, ...]] = []
+    articles: list[Article] = []
 
     def close() -> None:
         nonlocal linked
         words = "".join(text).split()
         if words:
-            out.append(Block(inside[-1][1], " ".join(words), len(words), min(1.0, linked / len(words))))
+            level, share = inside[-1], min(1.0, linked / len(words))
+            found.append((Block(level.place, " ".join(words), len(words), share), level))
+            if level.article and level.place != FURNITURE:
+                level.article.words += len(words) * (1 - share)
         text.clear()
         linked = 0
 
@@ -141,32 +193,47 @@ def blocks(page: str) -> list[Block]:
         if tag in VOID_TAGS:
             continue
         if m[1]:
-            depth = next((i for i in range(len(inside) - 1, 0, -1) if inside[i][0] == tag), 0)
-            if depth:
+            depth = next((i for i in range(len(inside) - 1, -1, -1) if inside[i].tag == tag or inside[i].open[tag]), 0)
+            more = inside[depth].open[tag] > 0
+            inside[depth].open[tag] -= more
+            if inside[depth].tag == tag:
                 close()
-                inside[depth][2] -= 1
-                del inside[depth + (inside[depth][2] > 0):]
+                del inside[depth + more:]
             continue
         if tag in RAW_TAGS:
             end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if inside[-1][0] in OPEN_ENDED and (tag == inside[-1][0] or inside[-1][0] == "p" and tag in BLOCK_TAGS):
+        if inside[-1].tag in OPEN_ENDED and (tag == inside[-1].tag or inside[-1].tag == "p" and tag in BLOCK_TAGS):
             inside.pop()
-        place = inside[-1][1]
-        if place != FURNITURE and _furniture(tag, m[3], place):
-            now = FURNITURE
-        elif place != FURNITURE and tag in ("article", "main"):
-            now = ARTICLE
+        now = inside[-1]
+        if now.place == FURNITURE:
+            level = None
+        elif tag in FURNITURE_TAGS and tag != "form" and (tag != "header" or now.place != ARTICLE):  # an article's own header holds its title
+            level = Level(tag, FURNITURE, now.wrappers)
+        elif tag != "header" and (wrapper := _wrapper(tag, m[3], now.place)):
+            level = Level(tag, now.place, (*now.wrappers, wrapper))
+        elif tag == "main" or tag == "article" and not now.article:
+            level = Level(tag, ARTICLE, now.wrappers, now.article)
+            if tag == "main":
+                mains.append(now.wrappers)
+            else:
+                level.article = Article(now.wrappers)
+                articles.append(level.article)
         else:
-            now = place
-        if now != place:
+            level = None
+        if level:
             close()
-            inside.append([tag, now, 1])
-        elif tag == inside[-1][0]:
-            inside[-1][2] += 1
+            inside.append(level)
+        else:
+            now.open[tag] += 1
     add(page[at:])
     close()
+    layout = _layout(found, mains, articles)
+    for b, level in found:
+        if not layout.issuperset(level.wrappers):
+            b.place = FURNITURE
+    out = [b for b, _ in found]
     if all(b.place != ARTICLE for b in out):
         for b in out:
             b.place = max(b.place, ANYWHERE) if b.place == OUTSIDE else b.place
