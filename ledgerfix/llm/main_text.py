@@ -76,8 +76,9 @@ FURNITURE_WORDS = LIST_WORDS | frozenset(
     "newsletter notice notification pagination pager popup promo promotion search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe subscription toolbar widget".split())
 
+# A quote opens a value only right after "="; elsewhere in a tag it is a character like any other.
 TOKEN = re.compile(
-    r"<!--(?:.*?-->|.*)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)", re.S)
+    r"<!--(?:.*?-->|.*)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)(?:>|\Z)", re.S)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 LETTERS = re.compile(r"[a-z]+")
 # Names like has-sidebar tell what stands beside or in an element, not what it is.
