@@ -25,13 +25,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfix.llm.blocks import deal_parts, gather, node_pairs, row_pairs, whole_blocks, with_every_part, with_first_part
 from ledgerfix.llm.components import connect
 from ledgerfix.llm.hashing import hash_runs, hash_words, mix, text_slices
 from ledgerfix.operators.joins import broadcast_if_bounded
+from ledgerfix.operators.numbering import number_rows
 from ledgerfix.sources.workspace import checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -222,17 +223,37 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def _tell_apart(docs: DataFrame) -> DataFrame:
+    """`docs` with an id of its own in `__row` for each different text; of rows equal in doc_id and text one stays.
+
+    That is doc_id, but where several texts share one, all after the first get ids that no row has.
+    """
+    docs = docs.withColumn("__row", F.col("doc_id").cast("long"))
+    repeated, n = broadcast_if_bounded(
+        docs.where("__row is not null").groupBy(F.col("__row").alias("__id")).count().where("count > 1").select("__id").checkpoint())
+    if not n:
+        return docs
+    once = docs.join(repeated, docs["__row"] == repeated["__id"], "left_anti")
+    again = docs.join(repeated, docs["__row"] == repeated["__id"], "left_semi").withColumn(
+        "__text", F.coalesce(F.sha2("text", 256), F.lit(""))).dropDuplicates(["__row", "__text"])
+    texts = again.select("__row", "__text").checkpoint()
+    first = texts.groupBy("__row").agg(F.min("__text").alias("__first"))
+    others = number_rows(texts.join(first, "__row").where("__text > __first").drop("__first"), ["__row", "__text"], "__number")
+    low, high = docs.agg(F.min("__row"), F.max("__row")).first()
+    count = texts.count()
+    start = high if high + count < 1 << 63 else low - count - 1
+    others, _ = broadcast_if_bounded(others.withColumn("__new", F.col("__number") + F.lit(start)).drop("__number").checkpoint())
+    again = again.join(others, ["__row", "__text"], "left").withColumn("__row", F.coalesce("__new", "__row"))
+    return once.unionByName(again.select(once.columns))
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that stay when one document of each group of near copies does.
 
-    Of rows that share a doc_id the first by text stays. Rows without doc_id all stay.
+    Different texts that share a doc_id are documents of their own. Rows without doc_id all stay.
     """
-    groups = near_copy_groups(docs)
+    checkpoint_dir(docs.sparkSession)
+    rows = _tell_apart(docs)
+    groups = near_copy_groups(rows.select(F.col("__row").alias("doc_id"), "text"))
     copies, _ = broadcast_if_bounded(groups.where("not kept").select(F.col("doc_id").alias("__id")).distinct().checkpoint())
-    repeated, _ = broadcast_if_bounded(
-        docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("__id")).count().where("count > 1").select("__id").checkpoint())
-    rest = docs.join(copies, docs["doc_id"] == copies["__id"], "left_anti")
-    once = rest.join(repeated, rest["doc_id"] == repeated["__id"], "left_anti")
-    first = rest.join(repeated, rest["doc_id"] == repeated["__id"], "left_semi").withColumn(
-        "__row", F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))).where("__row = 1").drop("__row")
-    return once.unionByName(first)
+    return rows.join(copies, rows["__row"] == copies["__id"], "left_anti").select(docs.columns)

@@ -54,6 +54,20 @@ def test_near_copies_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(root.values()))
 
 
+def test_different_texts_under_one_id_stay(spark):
+    text = {x: " ".join(f"{x}{i}" for i in range(60)) for x in "abcd"}
+    near = text["a"] + " more"
+    rows = [(1, text["a"]), (5, near), (5, text["b"]), (5, text["b"]), (5, text["c"]), (7, text["c"]), (8, text["d"]), (8, text["d"]),
+            (9, None), (None, text["d"]), (None, text["d"])]
+    for top in (9, 2**63 - 1):
+        docs = spark.createDataFrame([(top if i == 9 else i, t, "k", 1) for i, t in rows], DOCS)
+        kept = [(r.doc_id, r.text) for r in distinct_documents(docs).collect()]
+        assert sorted(t[0] for _, t in kept if t) == ["a", "b", "c", "d", "d", "d"]
+        assert (1, text["a"]) in kept and (5, text["b"]) in kept and (8, text["d"]) in kept and (top, None) in kept
+    same = spark.createDataFrame([(3, text["a"], "k", 1)] * 3, DOCS)
+    assert distinct_documents(same).count() == 1
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 2), (None, 5)]
     got = {r.node: r.root for r in connect(spark.createDataFrame(links, "a long, b long")).collect()}
