@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfix.llm import chat, language, leaks, main_text, mixing, near_copies, near_vectors, quality, secrets, sharding
+from ledgerfix.llm import (
+    chat, divergence, language, leaks, main_text, mixing, near_copies, near_vectors, nearest, quality, secrets, sharding, whitening,
+)
 from ledgerfix.llm.sampling import held_out
 
 
@@ -70,6 +72,30 @@ def predict_document_language(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first principal components of each embedding at unit variance, and how well they are decorrelated."""
+    rows = whitening.usable_vectors(table(spark, folder, "embeddings"))
+    model = whitening.fit_whitening(rows)
+    found = whitening.whiten(rows, model)
+    error = whitening.identity_error(found, model)
+    share = F.element_at(F.array(*(F.lit(x / (model.trace or 1)) for x in model.values[:whitening.COMPONENTS].tolist()), F.lit(0.0)), F.col("component"))
+    return found.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).withColumn(
+        "component", F.col("at") + 1).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", share.alias("explained"),
+        F.lit(error).alias("identity_error"))
+
+
+def audit_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each of them."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
+
+
+def find_nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest.nearest_rows(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
 def summarize_conversations(turns: DataFrame) -> DataFrame:
     """Formats conversations as training windows and reads them back, to compare with the source."""
     return chat.summarize_windows(chat.format_windows(turns))
