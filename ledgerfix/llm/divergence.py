@@ -10,7 +10,7 @@ Sources meet in blocks of bounded size, whatever their number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerfix.sources.workspace import checkpoint_dir
+from ledgerfix.sources.workspace import checkpoint_dir, remove_folder, work_folder
 
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 MIN_DOCS = 30
@@ -32,29 +32,38 @@ BLOCK_SOURCES = 64
 GROUP = ["lang", "source"]
 
 
-def terms_of(text: Column) -> Column:
-    """Runs of letters a-z (A-Z become these) and of characters beyond ASCII."""
-    lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.array_remove(F.split(lower, BETWEEN_TERMS), "")
+def _tagged_terms() -> Column:
+    """The terms of `text` after their language in hexadecimal, as in `6465:wort`, and some without a word.
+
+    Terms are runs of letters a-z (A-Z become these) and of characters beyond ASCII.
+    """
+    plain = F.octet_length("text") == F.length("text")
+    lower = F.when(plain, F.lower("text")).otherwise(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    gap = F.concat(F.lit("\n"), F.hex("lang"), F.lit(":"))
+    return F.split(F.regexp_replace(F.concat(F.lit(" "), lower), F.lit(BETWEEN_TERMS), gap), "\n")
 
 
 def _count_terms(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """(at, lang, term) of each kept term and (source, at, count) of the sources that have it."""
-    spark = docs.sparkSession
-    tagged = docs.select("source", F.transform(terms_of(F.col("text")), lambda t: F.concat("lang", F.lit("\n"), t)).alias("terms"))
-    # The vectorizer fails where it keeps no term, so enough rows of an empty one are added; no document has it.
+    """(at, lang, term) of each kept term, `at` rising with language and term, and (lang, source, at, count) where it occurs."""
+    spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "terms")
+    docs.select(*GROUP, _tagged_terms().alias("terms")).write.parquet(folder)
+    tagged = spark.read.parquet(folder)
+    # The vectorizer fails where it keeps no term, so enough rows of an empty one are added.
     filler = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_docs), vocabSize=(1 << 31) - 1).fit(
         tagged.select("terms").unionByName(filler))
-    terms = pa.table({"at": pa.array(range(len(model.vocabulary)), pa.int32()), "tag": pa.array(model.vocabulary, pa.string())})
-    terms = spark.createDataFrame(terms).where("tag != ''").select(
-        "at", F.expr("substring(tag, 1, length(tag) - length(substring_index(tag, '\n', -1)) - 1)").alias("lang"),
-        F.substring_index("tag", "\n", -1).alias("term"))
+    split = ((*tag.partition(":")[::2], i) for i, tag in enumerate(model.vocabulary))
+    kept = sorted((bytes.fromhex(lang).decode(), term, i) for lang, term, i in split if term)
+    terms = spark.createDataFrame(pa.table({
+        "at": pa.array(range(len(kept)), pa.int32()), "index": pa.array([x[2] for x in kept], pa.int32()),
+        "lang": pa.array([x[0] for x in kept], pa.string()), "term": pa.array([x[1] for x in kept], pa.string())})).checkpoint()
     vector = F.unwrap_udt("vector")
-    entries = model.transform(tagged).select("source", F.explode(F.arrays_zip(
-        vector["indices"].alias("at"), vector["values"].cast("array<long>").alias("count"))).alias("entry"))
-    counts = entries.groupBy("source", F.col("entry.at").alias("at")).agg(F.sum("entry.count").alias("count"))
-    return terms.checkpoint(), counts.checkpoint()
+    entries = model.transform(tagged).select(*GROUP, F.explode(F.arrays_zip(
+        vector["indices"].alias("index"), vector["values"].alias("count"))).alias("entry"))
+    counts = entries.groupBy(*GROUP, F.col("entry.index").alias("index")).agg(F.sum(F.col("entry.count").cast("long")).alias("count"))
+    counts = counts.join(terms.select("index", "at"), "index").drop("index").checkpoint()
+    remove_folder(spark, folder)
+    return terms.drop("index"), counts
 
 
 def _share(count: Column) -> Column:
@@ -130,7 +139,6 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", *GROUP)))
     terms, counts = _count_terms(docs, min_docs)
-    counts = counts.join(terms, "at")
     kept = terms.groupBy("lang").agg(F.count("at").alias("kept"))
     whole = counts.groupBy("lang", "at").agg(F.sum("count").alias("count"))
 
@@ -139,12 +147,14 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
         return groups.join(totals, keys, "left").join(kept, "lang", "left").fillna(0, ["total", "kept"])
 
     groups = with_totals(docs.select(*GROUP).distinct(), counts, GROUP).checkpoint()
-    shares = counts.join(groups, GROUP).select(*GROUP, "at", "term", _share(F.col("count")).alias("share"))
+    shares = counts.join(groups, GROUP).select(*GROUP, "at", _share(F.col("count")).alias("share"))
     usual = whole.join(with_totals(kept.select("lang"), whole, ["lang"]), "lang").select("at", _share(F.col("count")).alias("usual"))
-    above = shares.join(usual, "at").where("share > usual").select(*GROUP, F.col("term").alias("item"), (F.col("share") - F.col("usual")).alias("value"))
+    above = shares.join(usual, "at").where("share > usual").select(*GROUP, "at", (F.col("share") - F.col("usual")).alias("value"))
+
+    def ranked(rows: DataFrame, item: str) -> DataFrame:
+        return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("value"), item)))
 
-    order = Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item")
-    ranked = [(part, rows.withColumn("rank", F.row_number().over(order))) for part, rows in (
-        ("pair", _pairs(shares, groups, terms)), ("term", above))]
-    pairs, top = (rows.select(*GROUP, F.lit(part).alias("part"), "item", "value", "rank") for part, rows in ranked)
-    return pairs.unionByName(top.where(F.col("rank") <= top_terms))
+    top = ranked(above, "at").where(F.col("rank") <= top_terms).join(terms.select("at", F.col("term").alias("item")), "at")
+    pairs = ranked(_pairs(shares, groups, terms), "item")
+    return reduce(DataFrame.unionByName, (
+        rows.select(*GROUP, F.lit(part).alias("part"), "item", "value", "rank") for part, rows in (("pair", pairs), ("term", top))))

@@ -38,3 +38,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any store that Spark reads."""
     hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a work folder that the running job made itself and reads no more."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop, True)
