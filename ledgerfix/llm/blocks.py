@@ -14,21 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfix.operators.joins import broadcast_if_bounded
+
 # Rows of a part.
 PART_ROWS = 1024
 
 
 def deal_parts(rows: DataFrame, key: str, node: str) -> DataFrame:
-    """(key, node, part, parts) for the rows (key, node) whose key at least two rows have."""
-    shared = rows.groupBy(key).agg(F.count(node).alias("size")).where("size > 1")
-    parts = F.ceil(F.col("size") / PART_ROWS)
-    return rows.join(shared, key).select(key, node, parts.alias("parts"), F.pmod(F.xxhash64(node, key), parts).alias("part"))
-
-
-def with_first_part(dealt: DataFrame, key: str) -> DataFrame:
-    """Blocks of each part together with the first part of its key: a few comparisons for each row."""
-    other = F.explode(F.when(F.col("part") == 0, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part")))
-    return dealt.select("*", other.alias("with")).withColumn("block", F.xxhash64(key, "with")).drop("with")
+    """(key, node, low, parts, part) for the rows (key, node) whose key at least two nodes have; `low` is the smallest of these."""
+    shared = rows.groupBy(key).agg(F.count(node).alias("size"), F.min(node).alias("low"), F.max(node).alias("high")).where("low < high")
+    shared, _ = broadcast_if_bounded(shared.select(key, "low", F.ceil(F.col("size") / PART_ROWS).alias("parts")).checkpoint())
+    return rows.join(shared, key).select(key, node, "low", "parts", F.pmod(F.xxhash64(node, key), "parts").alias("part"))
 
 
 def with_every_part(dealt: DataFrame, key: str) -> DataFrame:

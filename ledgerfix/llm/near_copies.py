@@ -10,10 +10,10 @@ linked when their sets overlap by 75% of their union or more. The work is:
    under a function of their own, so short texts get full sketches too.
 2. Equal sets are folded to one node. Bands of four registers are the keys
    under which nodes meet.
-3. Nodes that meet are compared by sketch in blocks of bounded size: first each
-   node is linked to the most similar one it meets, then only nodes that are
-   still in different components are compared, so large groups of near
-   copies don't yield all their pairs.
+3. First each node is compared by sketch with the smallest node of each of its
+   bands, and linked to the most similar of these. Then only nodes that meet and
+   are still in different components are compared, in blocks of bounded size,
+   so large groups of near copies don't yield all their pairs.
 4. Each pair whose estimated overlap is near the limit or above is confirmed
    on the full sets, which are hashed again for the documents concerned.
 """
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfix.llm.blocks import deal_parts, gather, node_pairs, row_pairs, whole_blocks, with_every_part, with_first_part
+from ledgerfix.llm.blocks import deal_parts, gather, node_pairs, row_pairs, whole_blocks, with_every_part
 from ledgerfix.llm.components import connect
 from ledgerfix.llm.hashing import hash_runs, hash_words, mix, text_slices
 from ledgerfix.operators.joins import broadcast_if_bounded
@@ -43,7 +43,8 @@ BAND_ROWS = 4
 BANDS = 32
 # How far an estimate may fall short of the true overlap: about 3.7 standard deviations at the limit.
 MARGIN = 0.10
-# Sets of at most so many bytes together are copied to every executor.
+# Sets are copied to every executor if each has more pairs than this and they have at most so many bytes together.
+PAIRS_A_SET = 4
 BROADCAST_BYTES = 16 << 20
 # Chance that registers of different minima are equal: the same leading zeros and mantissa.
 COLLISION = 1 / 3 / (1 << MANTISSA_BITS)
@@ -124,20 +125,16 @@ def _first_band(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (one == other)[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
 
 
-def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each row the most similar earlier row of its block."""
-    for table in whole_blocks(batches):
-        node = table.column("node").to_numpy()
-        best, partner = np.full(len(node), PERCENT / 100 - MARGIN), np.full(len(node), -1)
-        rows, size = _registers(table.column("sketch")), table.column("size").to_numpy()
-        for one, other in row_pairs(table):
-            ok = _sizes_allow(size[one], size[other])
-            one, other = one[ok], other[ok]
-            overlap = _overlap(rows[one], rows[other])
-            better = overlap > best[other]
-            best[other[better]], partner[other[better]] = overlap[better], one[better]
-        found = np.flatnonzero(partner >= 0)
-        yield node_pairs(node, found, partner[found])
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The estimated overlap of pairs of nodes that may be linked."""
+    for batch in batches:
+        size, other_size = (batch.column(c).to_numpy() for c in ("size", "other_size"))
+        batch = batch.filter(pa.array(_sizes_allow(size, other_size)))
+        if batch.num_rows:
+            overlap = _overlap(_registers(batch.column("sketch")), _registers(batch.column("other_sketch")))
+            near = overlap >= PERCENT / 100 - MARGIN
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).filter(pa.array(near)) for c in ("a", "b")), pa.array(overlap[near])], ["a", "b", "overlap"])
 
 
 def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,15 +172,20 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets overlap enough; a pair of repeated ids may come more than once."""
     pairs = pairs.distinct().checkpoint()
-    ends = [pairs.select(F.col(end).alias("doc_id")).distinct() for end in ("a", "b")]
-    wanted, _ = broadcast_if_bounded(ends[0].union(ends[1]).checkpoint())
+    first, second = (pairs.select(F.col(end).alias("doc_id")).distinct().checkpoint() for end in ("a", "b"))
+    wanted, _ = broadcast_if_bounded(first.union(second))
     sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_full, "node long, shingles binary").checkpoint()
-    # Few sets may belong to very many pairs, and are then sent to the pairs.
-    if (sets.agg(F.sum(F.length("shingles"))).first()[0] or 0) <= BROADCAST_BYTES:
-        sets = F.broadcast(sets)
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
-    return pairs.join(one, "a").join(other, "b").mapInArrow(_linked, "a long, b long").checkpoint()
+    size, count = sets.agg(F.coalesce(F.sum(F.length("shingles")), F.lit(0)), F.count("node")).first()
+    known, number = broadcast_if_bounded(pairs)
+    if number > PAIRS_A_SET * count and size <= BROADCAST_BYTES:
+        # Few sets that belong to very many pairs are sent to the pairs.
+        known, sets = pairs, F.broadcast(sets)
+        one = sets
+    else:
+        one = sets.join(broadcast_if_bounded(first.withColumnRenamed("doc_id", "node"))[0], "node", "left_semi")
+    both = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")).join(known, "b").join(
+        one.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
+    return both.mapInArrow(_linked, "a long, b long").checkpoint()
 
 
 def near_copy_groups(docs: DataFrame) -> DataFrame:
@@ -199,19 +201,25 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = docs.mapInArrow(_sign, "doc_id long, n_shingles long, set_key binary, sketch binary").checkpoint()
-    nodes = signed.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("size")).checkpoint()
-    sketches = nodes.select("node", "sketch", "size").dropDuplicates(["node"])
+    nodes = signed.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("node")).checkpoint()
+    first, _ = broadcast_if_bounded(nodes.withColumnRenamed("node", "doc_id"))
+    own = signed.join(first, ["set_key", "doc_id"]).select(F.col("doc_id").alias("node"), "sketch", F.col("n_shingles").alias("size"))
 
-    bands = nodes.select("node", "sketch").mapInArrow(_band_keys, "band long, node long")
+    bands = own.select("node", "sketch").mapInArrow(_band_keys, "band long, node long")
     met = deal_parts(bands, "band", "node").checkpoint()
+    meeting, _ = broadcast_if_bounded(met.select("node").distinct().checkpoint())
+    sketches = own.join(meeting, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
 
-    near = gather(with_first_part(met, "band").select("node", "block").join(sketches, "node"), "node")
-    groups = connect(_confirm(near.mapInArrow(_nearest, "a long, b long"), docs))
+    # Each node and the smallest ones that it meets; the most similar of these is confirmed.
+    pairs = met.where("low < node").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = pairs.join(sketches.withColumnRenamed("node", "b"), "b").join(
+        sketches.select(F.col("node").alias("a"), F.col("sketch").alias("other_sketch"), F.col("size").alias("other_size")), "a")
+    best = pairs.mapInArrow(_similar, "a long, b long, overlap double").groupBy("b").agg(F.max_by("a", F.struct("overlap", "a")).alias("a"))
+    groups = connect(_confirm(best.select("a", "b"), docs))
 
     labelled = met.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rest = with_every_part(labelled.join(mixed.select("band"), "band"), "band").drop("parts")
+    mixed = labelled.groupBy("band").agg(F.min("root").alias("low_root"), F.max("root").alias("high_root")).where("low_root < high_root")
+    rest = with_every_part(labelled.join(mixed.select("band"), "band"), "band").drop("parts", "low")
     rest = gather(rest.join(sketches, "node"), "node")
     links = _confirm(rest.mapInArrow(_apart, "a long, b long"), docs)
 
