@@ -3,17 +3,17 @@
 A broadcast copies the side to every executor, so its cost grows with the
 cluster. The check bounds the estimated bytes of the side: its row count
 (counted, or a bound the caller already knows) times an estimated row width
-taken from the schema. Beyond the bound the join is left to a shuffle, where
+taken from the schema, or the measured bytes of its values. Beyond the bound the join is left to a shuffle, where
 adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DateType, DecimalType, IntegerType, LongType, StringType, StructType, TimestampNTZType,
-    TimestampType,
+    ArrayType, BinaryType, BooleanType, DataType, DateType, DecimalType, IntegerType, LongType, StringType, StructType,
+    TimestampNTZType, TimestampType,
 )
 
 # Largest estimated size of a side that may be broadcast.
@@ -53,6 +53,27 @@ def broadcast_if_bounded(
     return (F.broadcast(df) if fits_broadcast(n, df.schema, max_rows, max_bytes) else df), n
 
 
+def stored_bytes(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value of this type takes, the contents of texts and arrays included."""
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 8
+    if isinstance(kind, StructType):
+        return sum((stored_bytes(value[f.name], f.dataType) for f in kind.fields), F.lit(8).cast("long"))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, F.lit(0).cast("long"), lambda n, x: n + stored_bytes(x, kind.elementType)), F.lit(0)) + 16
+    return F.lit(_WIDTH.get(type(kind), 16)).cast("long")
+
+
+def broadcast_if_measured(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Marks `df` for broadcast only when the bytes of all its values, added up, are within bounds.
+
+    For sides with texts or arrays, whose width the schema doesn't tell. They are read
+    once for this, so a side that is costly to compute is best checkpointed before.
+    """
+    size = df.agg(F.sum(stored_bytes(F.struct("*"), df.schema) + _ROW_OVERHEAD)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
+
+
 def semi_join_bounded(
     big: DataFrame, keys: DataFrame, on: list[str], max_rows: int = DEFAULT_BROADCAST_ROWS,
     known_rows: int | None = None,
