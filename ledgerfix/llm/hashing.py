@@ -57,14 +57,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]: at[-1]], at - at[0]
 
 
-def text_slices(batch: pa.RecordBatch, column: str, limit: int = SPAN_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows whose texts have at most `limit` bytes, or of one row."""
+def text_slices(batch: pa.RecordBatch, column: str, limit: int = SPAN_BYTES, rows: int = 1 << 31) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of at most `rows` rows whose texts have at most `limit` bytes, or of one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     begin = 0
     while begin < len(ends):
         before = ends[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(ends, before + limit, "right")))
+        end = min(begin + rows, max(begin + 1, int(np.searchsorted(ends, before + limit, "right"))))
         yield batch.slice(begin, end - begin)
         begin = end
 

@@ -23,6 +23,9 @@ DIMENSIONS = 1024
 # Documents of each language that its profile is built from.
 TRAINING_ROWS = 5_000
 UNKNOWN = "und"
+# Texts that are profiled together, and cells of the table of texts and their triples.
+TEXT_ROWS = 1024
+CELLS = 1 << 22
 # Letters are dealt to so many vectors by code point; only rare ones share a vector.
 VECTORS = 1021
 
@@ -51,16 +54,27 @@ def profile(texts: list[str | None]) -> np.ndarray:
     codes, owner = codes[keep], owner[keep]
     triples = (codes[:-2] << 20) | (codes[1:-1] << 10) | codes[2:]
     whole = (codes[1:-1] > 0) & (owner[:-2] == owner[2:])
-    seen, which = np.unique(triples[whole], return_inverse=True)
-    first, second, third = _letter_vectors()
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
-    counts = np.bincount(owner[:-2][whole] * len(seen) + which, minlength=len(texts) * len(seen)).reshape(len(texts), -1)
-    for part in range(0, len(seen), 4096):
-        s = seen[part: part + 4096]
-        out += counts[:, part: part + 4096].astype(np.float32) @ (first[s >> 20] * second[(s >> 10) & 1023] * third[s & 1023])
+    _add_triples(out, triples[whole], owner[:-2][whole])
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
+def _add_triples(out: np.ndarray, triples: np.ndarray, owner: np.ndarray) -> None:
+    """Adds the vector of each triple to the row of its owner; owners rise. Takes fewer texts at a time if they have many triples."""
+    seen, which = np.unique(triples, return_inverse=True)
+    if len(out) > 1 and len(out) * len(seen) > CELLS:
+        half = len(out) // 2
+        cut = int(np.searchsorted(owner, half))
+        _add_triples(out[:half], triples[:cut], owner[:cut])
+        _add_triples(out[half:], triples[cut:], owner[cut:] - half)
+        return
+    first, second, third = _letter_vectors()
+    counts = np.bincount(owner * len(seen) + which, minlength=len(out) * len(seen)).reshape(len(out), -1)
+    for part in range(0, len(seen), 1024):
+        s = seen[part: part + 1024]
+        out += counts[:, part: part + 1024].astype(np.float32) @ (first[s >> 20] * second[(s >> 10) & 1023] * third[s & 1023])
+
+
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
     """A profile for each language, from up to about `rows` labelled documents outside the held-out quarter."""
     known = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null").where(~held_out())
@@ -68,7 +82,7 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, np.ndarray]:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", rows=TEXT_ROWS):
                 languages = np.array(part.column("lang").to_pylist())
                 vectors = profile(part.column("text").to_pylist())
                 for x in np.unique(languages):
@@ -95,7 +109,7 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFr
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", rows=TEXT_ROWS):
                 vectors = profile(part.column("text").to_pylist())
                 cosines = np.column_stack([vectors @ matrix.T, np.full(len(vectors), -2.0)])
                 best = np.where(vectors.any(axis=1), cosines.argmax(axis=1), len(profiles))
