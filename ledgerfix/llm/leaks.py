@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfix.llm.columns import let
-from ledgerfix.operators.joins import broadcast_if_bounded
+from ledgerfix.operators.joins import broadcast_if_measured
 from ledgerfix.sources.workspace import checkpoint_dir
 
 SPAN = 10
@@ -76,8 +76,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, span: int) -> tuple[DataFrame
     own = {n: items.where(F.col("span") == n) for n in spans}
     known = each_span([x.select(F.inline(prints(F.col("words"), n))) for n, x in own.items()])
     passages = each_span([x.select("item_id", F.explode(passages_of(F.col("words"), n)).alias("passage")) for n, x in own.items()])
-    known, _ = broadcast_if_bounded(known.distinct().checkpoint())
-    passages, _ = broadcast_if_bounded(passages.distinct().checkpoint())
+    known, passages = (broadcast_if_measured(x.distinct().checkpoint()) for x in (known, passages))
     shared = signed.select("key", F.inline("prints")).join(known, ["span", "print"]).groupBy("key").agg(
         F.collect_set(F.struct("span", "print")).alias("shared")).checkpoint()
 
@@ -88,8 +87,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, span: int) -> tuple[DataFrame
                      lambda x: F.array_contains(own, x["print"])),
             lambda x: F.struct(x["start"].alias("start"), (x["start"] + n).alias("end"), passage(words, x["start"], n).alias("passage"))))
 
-    suspects, _ = broadcast_if_bounded(shared, max_rows=100_000)
-    again = docs.select("text", text_key("text").alias("key")).join(suspects, "key")
+    again = docs.select("text", text_key("text").alias("key")).join(broadcast_if_measured(shared), "key")
     hits = again.select("key", F.inline(let(words_of("text"), lambda w: F.concat(*(
         F.coalesce(suspected(w, F.col("shared"), n), F.array().cast("array<struct<start:int,end:int,passage:string>>")) for n in spans)))))
     # Runs that begin later never reach back, so covered words add up in order of their begin.
@@ -101,7 +99,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, span: int) -> tuple[DataFrame
     leaks = hits.join(passages, "passage").groupBy("key").agg(
         F.collect_set(F.struct("start", "end")).alias("runs"), F.array_sort(F.collect_set("item_id")).alias("item_ids")
     ).select("key", covered.alias("n_hit"), "item_ids").checkpoint()
-    return signed.select("doc_id", "key", "n_words"), broadcast_if_bounded(leaks, max_rows=100_000)[0]
+    return signed.select("doc_id", "key", "n_words"), broadcast_if_measured(leaks)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, span: int = SPAN) -> DataFrame:
