@@ -21,10 +21,10 @@ PART_ROWS = 1024
 
 
 def deal_parts(rows: DataFrame, key: str, node: str) -> DataFrame:
-    """(key, node, low, parts, part) for the rows (key, node) whose key at least two nodes have; `low` is the smallest of these."""
+    """Adds low, parts and part to the rows (key, node, ...) whose key at least two nodes have; `low` is the smallest of these."""
     shared = rows.groupBy(key).agg(F.count(node).alias("size"), F.min(node).alias("low"), F.max(node).alias("high")).where("low < high")
     shared, _ = broadcast_if_bounded(shared.select(key, "low", F.ceil(F.col("size") / PART_ROWS).alias("parts")).checkpoint())
-    return rows.join(shared, key).select(key, node, "low", "parts", F.pmod(F.xxhash64(node, key), "parts").alias("part"))
+    return rows.join(shared, key).withColumn("part", F.pmod(F.xxhash64(node, key), "parts"))
 
 
 def with_every_part(dealt: DataFrame, key: str) -> DataFrame:

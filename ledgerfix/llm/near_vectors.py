@@ -3,7 +3,9 @@
 Random projections take the unit vectors to eight dimensions, where the nearest
 point of the E8 lattice is their cell. In each of several projections a vector
 is entered in its own cell and in the neighbouring ones that it is closest to;
-vectors that meet in a cell are compared by cosine in double precision.
+vectors that meet in a cell are compared by cosine in double precision. Links are
+counted where they are found, each in the first cell that its ends share, so a
+group of near vectors needs no row for each of its pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfix.llm.blocks import deal_parts, gather, node_pairs, row_pairs, whole_blocks, with_every_part
+from ledgerfix.llm.blocks import deal_parts, gather, whole_blocks, with_every_part
 from ledgerfix.llm.components import connect
 from ledgerfix.llm.hashing import mix
 from ledgerfix.sources.workspace import checkpoint_dir
@@ -93,29 +95,57 @@ def _matrices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray,
         yield at, np.frombuffer(b"".join(values[i] for i in at)).reshape(len(at), -1)
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the cells of each vector, in a fixed order for all vectors that share some."""
     for batch in batches:
+        out: list = [None] * batch.num_rows
         for at, units in _matrices(batch.column("vector")):
-            found = cells(units)
-            rows = pa.array(np.repeat(at, found.shape[1]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.ravel().view(np.int64)), batch.column("label").take(rows), batch.column("node").take(rows)],
-                ["cell", "label", "node"])
-
-
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for i, own in zip(at, np.sort(cells(units).view(np.int64), axis=1), strict=True):
+                out[i] = own
+        yield batch.append_column("cells", pa.array(out, pa.list_(pa.int64())))
+
+
+def _share_earlier(own: np.ndarray, cell: int) -> np.ndarray:
+    """For every two rows of a block whether they also meet in a cell before this one."""
+    rows, column = np.nonzero(own < cell)
+    order = np.lexsort((rows, own[rows, column]))
+    rows, values = rows[order], own[rows, column][order]
+    met = np.zeros((len(own), len(own)), bool)
+    for same in np.split(rows, np.flatnonzero(np.diff(values)) + 1):
+        if len(same) > 1:
+            met[np.ix_(same, same)] = True
+    return met
+
+
+def _roots(linked: np.ndarray) -> np.ndarray:
+    """For each row the first one reachable over the links of a symmetric matrix."""
+    root, before = np.arange(len(linked)), None
+    while before is None or (root != before).any():
+        before = root
+        root = np.array([min(i, before[near].min(initial=i)) for i, near in zip(before, linked, strict=True)], np.int64)
+        root = root[root]
+    return root
+
+
+def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of each row inside its block, and the row that those lead to."""
     for table in whole_blocks(batches):
-        node, part, alone = (table.column(c).to_numpy() for c in ("node", "part", "alone"))
-        place, rows, size = np.zeros(len(node), np.int64), {}, np.zeros(len(node), np.int64)
-        for at, units in _matrices(table.column("vector")):
-            place[at], size[at], rows[units.shape[1]] = np.arange(len(at)), units.shape[1], units
-        for one, other in row_pairs(table):
-            for n, units in rows.items():
-                ok = (size[one] == n) & (size[other] == n) & (alone[one] | (part[one] != part[other]))
-                a, b = one[ok], other[ok]
-                near = np.einsum("ij,ij->i", units[place[a]], units[place[b]]) >= COSINE
-                if near.any():
-                    yield node_pairs(node, a[near], b[near])
+        edges = np.flatnonzero(np.diff(table.column("block").to_numpy())) + 1
+        for begin, end in zip([0, *edges], [*edges, table.num_rows], strict=True):
+            block = table.slice(begin, end - begin)
+            node, part, copies = (block.column(c).to_numpy() for c in ("node", "part", "copies"))
+            own, cell = np.array(block.column("cells").to_pylist(), np.int64), block.column("cell")[0].as_py()
+            for at, units in _matrices(block.column("vector")):
+                linked = units @ units.T >= COSINE
+                np.fill_diagonal(linked, False)
+                if not block.column("alone")[0].as_py():
+                    linked &= part[at][:, None] != part[at]
+                if linked.any():
+                    linked &= ~_share_earlier(own[at], cell)
+                    some = np.flatnonzero(linked.any(axis=1))
+                    root = _roots(linked)[some]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(node[at][some]), pa.array(linked[some] @ copies[at]), pa.array(node[at][root])], ["node", "others", "near"])
 
 
 def near_vector_groups(vectors: DataFrame) -> DataFrame:
@@ -133,15 +163,14 @@ def near_vector_groups(vectors: DataFrame) -> DataFrame:
     read = rows.mapInArrow(_units, "vec_id long, label string, same binary, vector binary").checkpoint()
     nodes = read.where("vec_id is not null and same is not null").groupBy("same").agg(
         F.min("vec_id").alias("node"), F.count("vec_id").alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector")
-    ).checkpoint()
-    entries = nodes.select("node", "label", "vector").mapInArrow(_entries, "cell long, label string, node long")
-    entries = entries.select(F.xxhash64("cell", "label").alias("cell"), "node")
-    met = with_every_part(deal_parts(entries, "cell", "node"), "cell").select("node", "part", "alone", "block")
-    links = gather(met.join(nodes.select("node", "vector"), "node"), "node").mapInArrow(_close, "a long, b long").where(
-        "a != b").distinct().checkpoint()
-    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    counts = ends.join(nodes.select(F.col("node").alias("b"), "copies"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    found = nodes.select("same", "node", "copies").join(counts, "node", "left").join(connect(links), "node", "left").select(
+    ).mapInArrow(_with_cells, "same binary, node long, copies long, label string, vector binary, cells array<long>").checkpoint()
+    entries = nodes.select("node", "label", F.explode("cells").alias("cell")).select(F.xxhash64("cell", "label").alias("key"), "node", "cell")
+    met = with_every_part(deal_parts(entries, "key", "node"), "key").select("node", "cell", "part", "alone", "block")
+    links = gather(met.join(nodes.select("node", "copies", "vector", "cells"), "node"), "node").mapInArrow(
+        _count_links, "node long, others long, near long").checkpoint()
+    counts = links.groupBy("node").agg(F.sum("others").alias("others"))
+    groups = connect(links, "node", "near")
+    found = nodes.select("same", "node", "copies").join(counts, "node", "left").join(groups, "node", "left").select(
         "same", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("root", "node").alias("root"))
     known = F.col("vec_id").isNotNull()
     return read.select("vec_id", "same").join(found, "same", "left").select(
