@@ -26,6 +26,10 @@ COMPONENTS = 8
 LIMIT = float(1 << 36)
 
 
+# How many times the error eigenvalues must be apart for a correction of their vectors to be small.
+APART = 1000
+
+
 @dataclass
 class Whitening:
     """A fitted whitening: the mean is sums / n, components are the columns of `vectors` by falling eigenvalue."""
@@ -46,14 +50,16 @@ def refine(matrix: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndar
     before, error = np.inf, np.finfo(float).max
     while error < before / 2:
         before, rest, turned = error, one - x.T @ x, x.T @ matrix @ x
+        # Rounding leaves them a little uneven, which small gaps would blow up.
+        rest, turned = (rest + rest.T) / 2, (turned + turned.T) / 2
         values = np.diag(turned) / (1 - np.diag(rest))
         error = np.linalg.norm(turned - np.diag(values)) + np.linalg.norm(matrix) * np.linalg.norm(rest)
         gaps = values[None, :] - values[:, None]
-        apart = np.abs(gaps) > 2 * error
+        apart = np.abs(gaps) > APART * error
         step = np.where(apart, (turned + values[None, :] * rest) / np.where(apart, gaps, 1), rest / 2)
         x = x + x @ step
         order = np.argsort(values)
-        for close in np.split(order, np.flatnonzero(np.diff(values[order]) > 2 * error) + 1):
+        for close in np.split(order, np.flatnonzero(np.diff(values[order]) > APART * error) + 1):
             if len(close) > 1:
                 own = x[:, close]
                 small = own.T @ matrix @ own

@@ -8,6 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerfix.llm import blocks
 from ledgerfix.llm.components import connect
 from ledgerfix.llm.leaks import clean_documents, find_leaks
 from ledgerfix.llm.near_copies import distinct_documents, near_copy_groups
@@ -123,6 +124,20 @@ def test_near_vectors_match_all_pairs(spark):
     assert got[None].n_links == 0 and got[None].kept
 
 
+def test_links_of_a_large_group_of_near_vectors(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "PART_ROWS", 300)
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=16) + draw.normal(size=(2500, 16)) * np.linspace(0.02, 0.2, 2500)[:, None]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.98
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    found = sorted(map(tuple, near_vector_groups(rows).select("vec_id", "n_links", "component_id").collect()))
+    counts = linked.sum(axis=1) - 1
+    # Lattice cells may miss a few links, but none is counted twice or made up.
+    assert all(n <= counts[i] for i, n, _ in found) and sum(n for _, n, _ in found) > 0.99 * counts.sum()
+    assert all(root == (0 if n else i) for i, n, root in found)
+
+
 def test_lattice_points_are_nearest():
     rows = np.random.default_rng(4).normal(size=(200, 8))
     points = nearest_point(rows)
