@@ -18,6 +18,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfix.operators.joins import broadcast_if_bounded
 from ledgerfix.sources.workspace import checkpoint_dir, remove_folder, work_folder
 
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -43,10 +44,11 @@ def _tagged_terms() -> Column:
     return F.split(F.regexp_replace(F.concat(F.lit(" "), lower), F.lit(BETWEEN_TERMS), gap), "\n")
 
 
-def _count_terms(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
+def _count_terms(docs: DataFrame, groups: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """(at, lang, term) of each kept term, `at` rising with language and term, and (lang, source, at, count) where it occurs."""
     spark, folder = docs.sparkSession, work_folder(docs.sparkSession, "terms")
-    docs.select(*GROUP, _tagged_terms().alias("terms")).write.parquet(folder)
+    numbers, _ = broadcast_if_bounded(groups)
+    docs.join(numbers, GROUP).select("group", _tagged_terms().alias("terms")).write.parquet(folder)
     tagged = spark.read.parquet(folder)
     # The vectorizer fails where it keeps no term, so enough rows of an empty one are added.
     filler = spark.range(min_docs).select(F.array(F.lit("")).alias("terms"))
@@ -58,10 +60,11 @@ def _count_terms(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
         "at": pa.array(range(len(kept)), pa.int32()), "index": pa.array([x[2] for x in kept], pa.int32()),
         "lang": pa.array([x[0] for x in kept], pa.string()), "term": pa.array([x[1] for x in kept], pa.string())})).checkpoint()
     vector = F.unwrap_udt("vector")
-    entries = model.transform(tagged).select(*GROUP, F.explode(F.arrays_zip(
-        vector["indices"].alias("index"), vector["values"].alias("count"))).alias("entry"))
-    counts = entries.groupBy(*GROUP, F.col("entry.index").alias("index")).agg(F.sum(F.col("entry.count").cast("long")).alias("count"))
-    counts = counts.join(terms.select("index", "at"), "index").drop("index").checkpoint()
+    entries = model.transform(tagged).select(
+        "group", F.inline(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("count"))))
+    # Counts come as doubles, which hold whole numbers exactly.
+    counts = entries.groupBy("group", "index").agg(F.sum("count").cast("long").alias("count"))
+    counts = counts.join(terms.select("index", "at"), "index").join(numbers, "group").select(*GROUP, "at", "count").checkpoint()
     remove_folder(spark, folder)
     return terms.drop("index"), counts
 
@@ -138,7 +141,8 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", *GROUP)))
-    terms, counts = _count_terms(docs, min_docs)
+    names = docs.select(*GROUP).distinct().withColumn("group", F.monotonically_increasing_id()).checkpoint()
+    terms, counts = _count_terms(docs, names, min_docs)
     kept = terms.groupBy("lang").agg(F.count("at").alias("kept"))
     whole = counts.groupBy("lang", "at").agg(F.sum("count").alias("count"))
 
@@ -146,7 +150,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
         totals = rows.groupBy(*keys).agg(F.sum("count").alias("total"))
         return groups.join(totals, keys, "left").join(kept, "lang", "left").fillna(0, ["total", "kept"])
 
-    groups = with_totals(docs.select(*GROUP).distinct(), counts, GROUP).checkpoint()
+    groups = with_totals(names.drop("group"), counts, GROUP).checkpoint()
     shares = counts.join(groups, GROUP).select(*GROUP, "at", _share(F.col("count")).alias("share"))
     usual = whole.join(with_totals(kept.select("lang"), whole, ["lang"]), "lang").select("at", _share(F.col("count")).alias("usual"))
     above = shares.join(usual, "at").where("share > usual").select(*GROUP, "at", (F.col("share") - F.col("usual")).alias("value"))
