@@ -1,46 +1,41 @@
 """Scoring measure corrections against the account's 36-month history.
 
 The history of a correction is every non-null slot of the source measure
-rows with its 12-column key. Source rows are first reduced per key to the
-count, sum and sum of squares of their slots (expressions over the 36
-columns, no unpivot), so the join with the corrections carries one small row
-per key. The score is the z-score of the corrected amount against that
+rows with its 12-column key. Only rows that a correction names are unpivoted,
+and their slots are reduced to one small row per key before the join with
+the corrections. The score is the z-score of the corrected amount against that
 history.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfix.functions.text import integer_from_text
+from ledgerfix.operators.joins import semi_join_bounded
 from ledgerfix.specs import MEASURE_KEY_TO_CORRECTION, SLOT_COLUMNS
 
 # |z| above this marks a correction as anomalous.
 Z_THRESHOLD = 3.0
 
 
-def _sum(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a + b, cols)
-
-
 def history_stats(measures: DataFrame) -> DataFrame:
-    """Per 12-column key (bank as integer): slot count, sum and sum of squares."""
-    slots = [F.col(c).cast("double") for c in SLOT_COLUMNS]
-    per_row = measures.select(
+    """Per 12-column key (bank as integer): slot count, mean, deviation and range.
+
+    The deviation comes from distances to running means, not from sums of
+    squares, so it holds for large amounts that hardly differ.
+    """
+    keys = list(MEASURE_KEY_TO_CORRECTION.values())
+    slots = measures.select(
         integer_from_text(F.col("BANCA")).alias("BANCA"),
         *[F.col(s).alias(c) for s, c in MEASURE_KEY_TO_CORRECTION.items() if s != "BANCA"],
-        _sum([F.when(x.isNotNull(), 1).otherwise(0) for x in slots]).alias("n"),
-        _sum([F.coalesce(x, F.lit(0.0)) for x in slots]).alias("s"),
-        _sum([F.coalesce(x * x, F.lit(0.0)) for x in slots]).alias("ss"),
-        F.least(*SLOT_COLUMNS).alias("low"), F.greatest(*SLOT_COLUMNS).alias("high"),
-    )
-    keys = list(MEASURE_KEY_TO_CORRECTION.values())
-    return per_row.groupBy(*keys).agg(
-        F.sum("n").alias("history_n"), F.sum("s").alias("__s"), F.sum("ss").alias("__ss"),
-        F.min("low").alias("__low"), F.max("high").alias("__high"),
+        F.explode(F.array(*SLOT_COLUMNS)).alias("slot"),
+    ).where(F.col("slot").isNotNull())
+    value = F.col("slot").cast("double")
+    return slots.groupBy(*keys).agg(
+        F.count("slot").alias("history_n"), F.avg(value).alias("__mean"), F.stddev_samp(value).alias("__std"),
+        F.min("slot").alias("__low"), F.max("slot").alias("__high"),
     )
 
 
@@ -56,7 +51,7 @@ def corrected_sources(measures: DataFrame, corrections: DataFrame) -> DataFrame:
     ).distinct()
     on = ["__bank"] + [s for s in MEASURE_KEY_TO_CORRECTION if s != "BANCA"]
     src = measures.withColumn("__bank", integer_from_text(F.col("BANCA")))
-    return src.join(keys, on, "left_semi").drop("__bank")
+    return semi_join_bounded(src, keys, on).drop("__bank")
 
 
 def score_measure_anomalies(valid_rows: DataFrame, measures: DataFrame) -> DataFrame:
@@ -65,10 +60,9 @@ def score_measure_anomalies(valid_rows: DataFrame, measures: DataFrame) -> DataF
     stats = history_stats(corrected_sources(measures, valid_rows))
     joined = valid_rows.join(stats, keys, "left")
     n = F.coalesce(F.col("history_n"), F.lit(0))
-    mean = F.col("__s") / n
-    var = (F.col("__ss") - n * mean * mean) / (n - 1)
-    # Sums of squares leave a rounding rest where all values are equal.
-    std = F.when(F.col("__low") == F.col("__high"), F.lit(0.0)).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
+    mean = F.col("__mean")
+    # Means leave a rounding rest where all values are equal.
+    std = F.when(F.col("__low") == F.col("__high"), F.lit(0.0)).otherwise(F.col("__std"))
     z = (F.col("VALORE").cast("double") - mean) / std
     out = joined.select(
         "idFile", "BANCA", "COD_UO", "NUM_PARTITA", "PERIODO_RIF", "CODICE", "TIPO_OPERAZIONE",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerfix.functions.periods import month_index
 from ledgerfix.operators.anomalies import corrected_sources
 from ledgerfix.functions.text import integer_from_text
-from ledgerfix.specs import MEASURE_KEY_TO_CORRECTION, MEASURE_SOURCE_COLUMNS, SLOT_COLUMNS
+from ledgerfix.specs import MEASURE_KEY_TO_CORRECTION, MEASURE_ROW_COLUMNS, MEASURE_SOURCE_COLUMNS, SLOT_COLUMNS
 
 SLOTS = len(SLOT_COLUMNS)
 
@@ -29,12 +29,8 @@ def slot_of(accrual: str, value_date: str) -> F.Column:
     return (month_index(row_month) - month_index(F.col(accrual)) + 1).cast("int")
 
 
-def apply_measure_corrections(corrections: DataFrame, measures: DataFrame) -> DataFrame:
-    """Source rows that at least one correction changes, with corrected slots.
-
-    `corrections` are valid measure rows carrying `request_id`. Adds
-    `corrected_slots`, the number of slots replaced in the row.
-    """
+def corrected_rows(corrections: DataFrame, measures: DataFrame) -> DataFrame:
+    """Source rows that at least one correction changes, as stored, with the new amounts by slot number in `__fix`."""
     keys = list(MEASURE_KEY_TO_CORRECTION.values())
     measures = corrected_sources(measures, corrections)
     src = measures.select(
@@ -65,10 +61,56 @@ def apply_measure_corrections(corrections: DataFrame, measures: DataFrame) -> Da
     ] + [F.col("DATA_VA") == F.col("DATA_VA_fix")]
     renamed = per_key.select(*[F.col(c).alias(f"{c}_fix") for c in keys], F.col("DATA_VA").alias("DATA_VA_fix"),
                              "__fix")
-    joined = src.join(renamed, fix_on, "inner")
+    return src.join(renamed, fix_on, "inner").select(*MEASURE_SOURCE_COLUMNS, "__fix")
+
+
+def apply_measure_corrections(corrections: DataFrame, measures: DataFrame) -> DataFrame:
+    """Source rows that at least one correction changes, with corrected slots.
+
+    `corrections` are valid measure rows carrying `request_id`. Adds
+    `corrected_slots`, the number of slots replaced in the row.
+    """
     slots = [
         F.coalesce(F.try_element_at(F.col("__fix"), F.lit(i + 1)), F.col(c)).alias(c)
         for i, c in enumerate(SLOT_COLUMNS)
     ]
     head = [c for c in MEASURE_SOURCE_COLUMNS if c not in SLOT_COLUMNS and c != "DATA_VA"]
-    return joined.select(*head, *slots, "DATA_VA", F.size("__fix").alias("corrected_slots"))
+    return corrected_rows(corrections, measures).select(*head, *slots, "DATA_VA", F.size("__fix").alias("corrected_slots"))
+
+
+def measure_correction_impact(corrections: DataFrame, measures: DataFrame) -> DataFrame:
+    """What applying the corrections changes in total, by stored bank and measure code and by month.
+
+    A slot counts when a correction replaces it, even by an equal amount, and once
+    for every stored copy of its row. `filled` counts slots that were null, which
+    add nothing to `old_total`. The changes add up to the difference between the
+    sums of all slots after and before.
+    """
+    slots = corrected_rows(corrections, measures).select(
+        "BANCA", "COD_DATO", "DATA_VA", F.array(*SLOT_COLUMNS).alias("stored"), F.explode("__fix").alias("slot", "new")
+    ).where(F.col("new").isNotNull()).select(
+        "BANCA", "COD_DATO", F.date_format(F.add_months("DATA_VA", 1 - F.col("slot")), "yyyyMM").cast("int").alias("month"),
+        F.get("stored", F.col("slot") - 1).alias("old"), "new")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,6)")
+    return slots.groupBy("BANCA", "COD_DATO", "month").agg(
+        F.count("new").alias("slots"), F.count_if(F.col("old").isNull()).alias("filled"),
+        total("old").alias("old_total"), total("new").alias("new_total"),
+    ).withColumn("change", (F.col("new_total") - F.col("old_total")).cast("decimal(38,6)"))
+
+
+def conflicting_measure_corrections(corrections: DataFrame) -> DataFrame:
+    """Measure values that corrections give different amounts for, with the amount that would be applied.
+
+    `corrections` are valid measure rows carrying `request_id`. They aim at one value
+    when they agree in their 12-column key and accrual month; those without an
+    accrual month are left out.
+    """
+    value = [*MEASURE_KEY_TO_CORRECTION.values(), "PERIODO_COMP"]
+    last = F.max_by(F.struct("idFile", "VALORE"), F.struct("request_id", "VALORE"))
+    order = [c for c in MEASURE_ROW_COLUMNS if c in value]
+    return corrections.where(F.col("PERIODO_COMP").isNotNull()).groupBy(*value).agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("idFile").alias("files"), F.count_distinct("VALORE").alias("amounts"),
+        F.min("VALORE").alias("lowest"), F.max("VALORE").alias("highest"), last.alias("last"),
+    ).where(F.col("amounts") > 1).select(
+        *order, "PERIODO_COMP", "records", "files", "amounts", "lowest", "highest",
+        F.col("last.idFile").alias("last_file"), F.col("last.VALORE").alias("last_amount"))

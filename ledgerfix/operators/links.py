@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerfix.operators.joins import broadcast_if_bounded
 from ledgerfix.sources.workspace import checkpoint_dir
 
 
@@ -138,3 +139,13 @@ def customer_link_groups(customers: DataFrame, month: int) -> DataFrame:
         F.col("group.b").alias("GROUP_BANCA"), F.col("group.n").alias("GROUP_NDG"),
         F.col("group_size").cast("long").alias("group_size"),
     )
+
+
+def assign_accounts_to_prevailing_customers(accounts: DataFrame, customers: DataFrame, month: int) -> DataFrame:
+    """Every account row of the month with the customer who prevails over its owner.
+
+    Both ROOT columns are null where the owner is null or no customer of the month.
+    """
+    roots, _ = broadcast_if_bounded(resolve_prevailing_customers(customers, month).drop("hops"))
+    return accounts.where(F.col("PERIODO_RIF") == F.lit(month)).select("BANCA", "COD_UO", "NUM_PARTITA", "NDG").join(
+        roots, ["BANCA", "NDG"], "left").select("BANCA", "COD_UO", "NUM_PARTITA", "NDG", "ROOT_BANCA", "ROOT_NDG")

@@ -238,7 +238,9 @@ def repeated_customer_rows(customers: DataFrame) -> DataFrame:
     the distinct ones), distinct load dates and the latest load date.
     """
     key = list(CUSTOMERS.key)
-    per_row = customers.groupBy(*customers.columns).agg(F.count(F.lit(1)).alias("__n"))
+    # Whole rows are compared only for keys that repeat, which are few.
+    repeated = customers.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").checkpoint()
+    per_row = semi_join_bounded(customers, repeated, key).groupBy(*customers.columns).agg(F.count(F.lit(1)).alias("__n"))
     return (
         per_row.groupBy(*key)
         .agg(

@@ -2,12 +2,13 @@
 
 Each file of n records gets a uniform sample without replacement of
 ceil(n/100) records. A file may hold a large share of all records, so its
-sample is never drawn in one task: records keep the input partition they
-were read in, the sample size of each file is split over those partitions
-with a multivariate hypergeometric draw (on the small table of per-partition
-counts), and each partition then draws its share among its own records by
-random keys. The result is an exactly uniform sample of exactly the
-requested size, and every task handles at most one input partition.
+sample is never drawn in one task: records are told apart by the stored file
+and the row they stand in, and a run of rows of a stored file is a part. The
+sample size of each correction file is split over the parts with a multivariate
+hypergeometric draw (on the small table of counts by part), and each part then
+draws its share among its own records by random keys. The result is an exactly
+uniform sample of exactly the requested size. Parts and keys stay the same
+however Spark splits the input, which may change from one scan to the next.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 
+# Rows of a stored file that make a part.
+PART_ROWS = 1 << 20
+
 _ALLOCATION = StructType([
     StructField("idFile", StringType()),
     StructField("__part", IntegerType()),
@@ -51,11 +55,15 @@ def _allocator(seed: int, percent: float):
 def sample_records_for_review(
     staging: DataFrame, seed: int, percent: float = 1.0, max_rows: int = DEFAULT_BROADCAST_ROWS
 ) -> DataFrame:
-    """ceil(n/100) records of every file drawn uniformly without replacement."""
+    """ceil(n/100) records of every file drawn uniformly without replacement.
+
+    `staging` must be read from stored files, as `spark.read` gives it.
+    """
+    stored, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     tagged = staging.select(
         "idFile", "RecInput", "DatiOut",
-        F.spark_partition_id().alias("__part"),
-        F.struct(F.rand(seed).alias("u"), F.monotonically_increasing_id().alias("row")).alias("__draw"),
+        F.hash(stored, F.floor(row / PART_ROWS)).alias("__part"),
+        F.struct(F.xxhash64(F.lit(seed), stored, row).alias("u"), row.alias("row")).alias("__draw"),
     )
     counts = tagged.groupBy("idFile", "__part").agg(F.count(F.lit(1)).alias("__n"))
     allocation = counts.groupBy("idFile").applyInPandas(_allocator(seed, percent), _ALLOCATION)

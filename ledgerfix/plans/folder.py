@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerfix import specs
 from ledgerfix.functions.periods import previous_month, previous_month_col
-from ledgerfix.operators import anomalies, apply, counts, links, rating, registry, reports, sampling, sketches
+from ledgerfix.operators import anomalies, apply, counts, links, rating, recovery, registry, reports, sampling, sketches
 from ledgerfix.operators.measures import checked_measure_rows, valid_measure_rows
 from ledgerfix.operators import decode as dec
 from ledgerfix.operators.accrual import derive_accrual_period as _derive_accrual
@@ -722,3 +722,27 @@ def measure_history_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Measure rows with a null slot before their last filled slot."""
     t = Tables(spark, root)
     return reports.measure_history_gaps(t.readvc)
+
+
+def build_recovery_files(spark: SparkSession, root: str) -> DataFrame:
+    """Writes new correction files for the keys that loads dropped, in a landing folder of their own."""
+    t, landing = Tables(spark, root), work_folder(spark, "recovery-files")
+    recovery.build_recovery_files(t.reaex6, t.semaforo).write.mode("errorifexists").parquet(landing)
+    return spark.read.parquet(landing)
+
+
+def measure_correction_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How much applying the measure corrections changes the source totals."""
+    t = Tables(spark, root)
+    return apply.measure_correction_impact(measure_corrections_by_request(t), t.readvc)
+
+
+def conflicting_measure_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Measure values that valid corrections give different amounts for."""
+    return apply.conflicting_measure_corrections(measure_corrections_by_request(Tables(spark, root)))
+
+
+def assign_accounts_to_prevailing_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of the latest customer month with the customer who prevails over their owner."""
+    t = Tables(spark, root)
+    return links.assign_accounts_to_prevailing_customers(t.readdr, t.reagdg, latest_customer_month(t))

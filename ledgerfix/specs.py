@@ -88,6 +88,9 @@ MEASURE_KEY = KeyLayout(
 
 KEY_LAYOUTS = {CUSTOMER: CUSTOMER_KEY, ACCOUNT: ACCOUNT_KEY, MEASURE: MEASURE_KEY}
 
+# What records of a keys file begin with.
+RECORD_PREFIX = {CUSTOMER: "01", ACCOUNT: "02"}
+
 # Payload keys of a measure record and the characters a value may hold.
 STANDARD_CHARS = "A-Za-z0-9_.+\\-"
 PAYLOAD_CHARS = {
