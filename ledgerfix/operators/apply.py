@@ -11,11 +11,13 @@ several corrections hit one slot, the one from the most recent request wins
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfix.functions.digest import row_digest
 from ledgerfix.functions.periods import month_index
 from ledgerfix.operators.anomalies import corrected_sources
+from ledgerfix.operators.joins import broadcast_if_bounded
 from ledgerfix.functions.text import integer_from_text
 from ledgerfix.specs import MEASURE_KEY_TO_CORRECTION, MEASURE_ROW_COLUMNS, MEASURE_SOURCE_COLUMNS, SLOT_COLUMNS
 
@@ -114,3 +116,31 @@ def conflicting_measure_corrections(corrections: DataFrame) -> DataFrame:
     ).where(F.col("amounts") > 1).select(
         *order, "PERIODO_COMP", "records", "files", "amounts", "lowest", "highest",
         F.col("last.idFile").alias("last_file"), F.col("last.VALORE").alias("last_amount"))
+
+
+def build_measure_correction_history(corrections: DataFrame, requests: DataFrame) -> DataFrame:
+    """Which amount each corrected value had from one load request to the next.
+
+    `corrections` are valid measure rows. Every request sets the values of its file to
+    the largest amount given there; a file requested again sets them again. An amount
+    holds from request `from_id` until before `to_id` (null: still), so the rows with
+    from_id <= X < to_id are the amounts after all requests up to X.
+    """
+    value = [*MEASURE_KEY_TO_CORRECTION.values(), "PERIODO_COMP"]
+    amounts = corrections.where(F.col("PERIODO_COMP").isNotNull() & F.col("VALORE").isNotNull()).groupBy(
+        "idFile", *value).agg(F.max("VALORE").alias("VALORE"))
+    runs = requests.where(F.col("tabella") == "READVC").select("idFile", F.col("id").alias("from_id")).distinct()
+    in_order = Window.partitionBy(*value).orderBy("from_id")
+    begins = amounts.join(broadcast_if_bounded(runs)[0], "idFile").withColumn(
+        "before", F.lag("VALORE").over(in_order)).where(~F.col("VALORE").eqNullSafe(F.col("before")))
+    order = [c for c in MEASURE_ROW_COLUMNS if c in value]
+    return begins.select(*order, "PERIODO_COMP", "VALORE", "from_id", F.lead("from_id").over(in_order).alias("to_id"))
+
+
+def stored_month_values(measures: DataFrame, month: int) -> DataFrame:
+    """(BANCA, COD_UO, NUM_PARTITA, COD_DATO, value) that source rows hold for a month, exact copies of a row once."""
+    slot = F.get(F.array(*SLOT_COLUMNS), slot_of("month", "DATA_VA") - 1)
+    rows = measures.select(*MEASURE_SOURCE_COLUMNS, F.lit(month).alias("month"))
+    account = ["BANCA", "COD_UO", "NUM_PARTITA", "COD_DATO"]
+    return rows.select(*account, slot.alias("value"), row_digest(MEASURE_SOURCE_COLUMNS).alias("row")).where(
+        F.col("value").isNotNull()).distinct().drop("row")

@@ -149,3 +149,24 @@ def assign_accounts_to_prevailing_customers(accounts: DataFrame, customers: Data
     roots, _ = broadcast_if_bounded(resolve_prevailing_customers(customers, month).drop("hops"))
     return accounts.where(F.col("PERIODO_RIF") == F.lit(month)).select("BANCA", "COD_UO", "NUM_PARTITA", "NDG").join(
         roots, ["BANCA", "NDG"], "left").select("BANCA", "COD_UO", "NUM_PARTITA", "NDG", "ROOT_BANCA", "ROOT_NDG")
+
+
+def account_owners(accounts: DataFrame, month: int) -> DataFrame:
+    """One row for each account of the month, from its latest DATA_INS; on a tie, the smallest owner, null last."""
+    latest = F.struct(F.coalesce(-F.unix_date("DATA_INS"), F.lit(2**31 - 1)), F.col("NDG").isNull(), F.col("NDG").alias("NDG"))
+    return accounts.where(F.col("PERIODO_RIF") == F.lit(month)).groupBy(
+        "BANCA", "COD_UO", "NUM_PARTITA", "PERIODO_RIF").agg(F.min(latest)["NDG"].alias("NDG"))
+
+
+def total_measures_by_customer_group(values: DataFrame, accounts: DataFrame, customers: DataFrame, month: int) -> DataFrame:
+    """Measure values of a month totalled over all accounts of each prevailing customer, by measure code.
+
+    `values` hold (BANCA, COD_UO, NUM_PARTITA, COD_DATO, value). They are added up by
+    account before anything is joined. Values of accounts without a row in the month or
+    without a prevailing customer are totalled under a null customer, so nothing is lost.
+    """
+    account = ["BANCA", "COD_UO", "NUM_PARTITA"]
+    totals = values.groupBy(*account, "COD_DATO").agg(F.count("value").alias("n"), F.sum("value").alias("total"))
+    roots = assign_accounts_to_prevailing_customers(account_owners(accounts, month), customers, month).drop("NDG")
+    return totals.join(roots, account, "left").groupBy("ROOT_BANCA", "ROOT_NDG", "COD_DATO").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("n").alias("measures"), F.sum("total").cast("decimal(38,6)").alias("total"))

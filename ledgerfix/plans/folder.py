@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from ledgerfix import specs
 from ledgerfix.functions.periods import previous_month, previous_month_col
-from ledgerfix.operators import anomalies, apply, counts, links, rating, recovery, registry, reports, sampling, sketches
+from ledgerfix.operators import (
+    anomalies, apply, counts, differences, links, rating, recovery, registry, reports, sampling, shifts, sketches, suggestions,
+)
 from ledgerfix.operators.measures import checked_measure_rows, valid_measure_rows
 from ledgerfix.operators import decode as dec
 from ledgerfix.operators.accrual import derive_accrual_period as _derive_accrual
@@ -746,3 +748,33 @@ def assign_accounts_to_prevailing_customers(spark: SparkSession, root: str) -> D
     """Accounts of the latest customer month with the customer who prevails over their owner."""
     t = Tables(spark, root)
     return links.assign_accounts_to_prevailing_customers(t.readdr, t.reagdg, latest_customer_month(t))
+
+
+def build_measure_correction_history(spark: SparkSession, root: str) -> DataFrame:
+    """The amount of every corrected measure value from one load request to the next."""
+    t = Tables(spark, root)
+    return apply.build_measure_correction_history(valid_measure_rows(t.reaex6, t.semaforo), t.semaforo)
+
+
+def find_master_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Customer and account values in which the downstream masters differ from the source."""
+    t = Tables(spark, root)
+    return differences.find_master_differences(t.reagdg, t.master_reagdg, t.readdr, t.master_readdr)
+
+
+def find_measure_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Measure rows whose history jumps to a new level and stays there."""
+    return shifts.find_measure_level_shifts(Tables(spark, root).readvc)
+
+
+def suggest_account_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Existing accounts for the keys of account files that match none."""
+    t = Tables(spark, root)
+    return suggestions.suggest_account_keys(t.reaex6, t.semaforo, t.readdr)
+
+
+def total_measures_by_customer_group(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of the latest customer month, totalled over the accounts of each prevailing customer."""
+    t = Tables(spark, root)
+    month = latest_customer_month(t)
+    return links.total_measures_by_customer_group(apply.stored_month_values(t.readvc, month), t.readdr, t.reagdg, month)
