@@ -41,6 +41,7 @@ from ledgerfix.operators.validate import find_malformed_records as _find_malform
 from ledgerfix.operators.validate import malformed_reason
 from ledgerfix.plans import jobs, merge, requests
 from ledgerfix.sources import jdbc
+from ledgerfix.streaming import overdue
 from ledgerfix.streaming import requests as st_requests
 from ledgerfix.streaming import staging as st_staging
 from ledgerfix.sources.targets import read_file_partition, read_target
@@ -778,3 +779,12 @@ def total_measures_by_customer_group(spark: SparkSession, root: str) -> DataFram
     t = Tables(spark, root)
     month = latest_customer_month(t)
     return links.total_measures_by_customer_group(apply.stored_month_values(t.readvc, month), t.readdr, t.reagdg, month)
+
+
+def stream_overdue_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that no run picked up within two hours, found by a stream over requests and runs."""
+    t = Tables(spark, root)
+    out, chk = _stream_folders(spark, "stream-overdue")
+    reqs, runs = (_table_stream(spark, t, name, t.read(name).schema) for name in ("semaforo", "subprocess_log"))
+    overdue.stream_overdue_requests(reqs, runs, out, chk).awaitTermination()
+    return overdue.overdue_requests(spark, out, chk)
