@@ -16,6 +16,8 @@ from ledgerfix.sources.workspace import path_exists
 from ledgerfix.specs import MEASURE, MEASURE_ROW_COLUMNS
 from ledgerfix.streaming.sinks import batch_ids, read_batches, read_current, schema_of, write_batch
 
+# Bytes of the landed files that one batch of a stream reads.
+BATCH_BYTES = 256 * 1024 * 1024
 STAGING_SCHEMA = "idFile string, RecInput string, DatiOut string"
 CORRECTION_SCHEMA = schema_of(
     "BANCA int, COD_UO string, NUM_PARTITA string, PERIODO_RIF int, PTF_SPECCHIO string, PROVN string, "
@@ -35,13 +37,16 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet table as a stream of the files landing in it.
 
     `path` is the table's folder, or a single-file table, which is then
-    watched by name inside its parent folder.
+    watched by name inside its parent folder. A batch takes files of BATCH_BYTES
+    in all, since every batch has a fixed cost however little it reads, or
+    `files_per_batch` files if given.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    most = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*most)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -50,7 +55,7 @@ def read_table_stream(spark: SparkSession, path: str, schema, files_per_batch: i
     return reader.parquet(path)
 
 
-def read_staging_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_staging_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The staging table as a stream of Parquet files landing under `path`."""
     return read_table_stream(spark, path, STAGING_SCHEMA, files_per_batch)
 

@@ -15,6 +15,7 @@ from ledgerfix.plans.requests import measure_loads
 from ledgerfix.sources.tables import Tables
 from ledgerfix.streaming import requests as sr
 from ledgerfix.streaming import staging as ss
+from ledgerfix.streaming.sinks import batch_ids
 from tests.conftest import as_bag, data_dir
 
 
@@ -48,7 +49,7 @@ def test_staging_streams_survive_a_restart(spark, scratch):
             lambda s: ss.stream_file_record_counts(s, out_c, chk_c),
             lambda s: ss.stream_malformed_alerts(s, t.semaforo, out_a, chk_a),
         ):
-            start(ss.read_staging_stream(spark, inbox)).awaitTermination()
+            start(ss.read_staging_stream(spark, inbox, files_per_batch=1)).awaitTermination()
 
     copy_into(spark, landed[:2], inbox)
     run_all()
@@ -89,9 +90,9 @@ def test_registry_and_hourly_streams(spark, scratch):
     for i in range(3):
         copy_into(spark, [run_parts[i]], runs_in)
         copy_into(spark, [req_parts[i]], reqs_in)
-        runs = ss.read_table_stream(spark, runs_in, t.subprocess_log.schema)
+        runs = ss.read_table_stream(spark, runs_in, t.subprocess_log.schema, files_per_batch=1)
         sr.stream_registry_updates(runs, t.semaforo, t.registro_mensile, out_r, chk_r).awaitTermination()
-        reqs = ss.read_table_stream(spark, reqs_in, t.semaforo.schema)
+        reqs = ss.read_table_stream(spark, reqs_in, t.semaforo.schema, files_per_batch=1)
         sr.stream_requests_per_hour(reqs, out_h, chk_h).awaitTermination()
 
     loads = loads_as_registry_rows(successful_requests(t.semaforo, t.subprocess_log))
@@ -121,3 +122,14 @@ def test_registry_and_hourly_streams(spark, scratch):
     assert all(hourly[(t_, w)] == n for t_, w, n in closed)  # emitted counts are final
     horizon = max(ts for _, _, ts in reqs) - dt.timedelta(days=2)
     assert {(t_, w) for t_, w, _ in closed} == {w for w in hourly if w[1] + dt.timedelta(hours=1) <= horizon}
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    """The number of batches follows the bytes that landed, not the number of files."""
+    t = Tables(spark, data_dir("sf0.001"))
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "counts")
+    t.reaex6.repartition(6).write.parquet(inbox)
+    records = ss.read_staging_stream(spark, inbox)
+    ss.stream_file_record_counts(records, out, os.path.join(scratch, "progress")).awaitTermination()
+    assert len(batch_ids(spark, out)) == 1
+    assert sum(r.records for r in ss.current_file_record_counts(spark, out).collect()) == t.reaex6.count()
