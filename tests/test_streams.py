@@ -133,3 +133,12 @@ def test_small_files_share_a_batch(spark, scratch):
     ss.stream_file_record_counts(records, out, os.path.join(scratch, "progress")).awaitTermination()
     assert len(batch_ids(spark, out)) == 1
     assert sum(r.records for r in ss.current_file_record_counts(spark, out).collect()) == t.reaex6.count()
+
+
+def test_measure_records_of_small_files_are_decoded_in_one_batch(spark, scratch):
+    t = Tables(spark, data_dir("sf0.001"))
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "measures")
+    t.reaex6.repartition(6).write.parquet(inbox)
+    records = ss.read_staging_stream(spark, inbox)
+    ss.stream_measure_corrections(records, t.semaforo, out, os.path.join(scratch, "progress")).awaitTermination()
+    assert len(batch_ids(spark, f"{out}/rows")) == 1
