@@ -6,7 +6,7 @@ Python, and one output row per record (repeats kept).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerfix.functions.payload import payload_value
@@ -49,15 +49,21 @@ def extract_measure_payload(records: DataFrame) -> DataFrame:
     )
 
 
-def measure_row_columns(amount_type: str = AMOUNT_TYPE) -> list:
-    """The 14 typed measure columns computed straight from the record text."""
+def payload_values() -> dict[str, Column]:
+    """The eleven payload values of a record, by key, computed from its text."""
+    return {k: payload_value(F.col("DatiOut"), k) for k in PAYLOAD_KEYS}
+
+
+def measure_row_columns(amount_type: str = AMOUNT_TYPE, values: dict[str, Column] | None = None) -> list:
+    """The 14 typed measure columns, from the record text or from payload `values` extracted before."""
+    values = values or payload_values()
     typed = {f.name: decode_field(F.col("RecInput"), f) for f in MEASURE_KEY.fields}
-    typed["PERIODO_RIF"] = integer_from_text(payload_value(F.col("DatiOut"), "PERIODO"))
+    typed["PERIODO_RIF"] = integer_from_text(values["PERIODO"])
     for key in PAYLOAD_KEYS:
         if key in ("PERIODO", "VALORE"):
             continue
-        typed[key] = payload_value(F.col("DatiOut"), key)
-    typed["VALORE"] = amount_from_text(payload_value(F.col("DatiOut"), "VALORE"), amount_type)
+        typed[key] = values[key]
+    typed["VALORE"] = amount_from_text(values["VALORE"], amount_type)
     return [typed[c].alias(c) for c in MEASURE_ROW_COLUMNS]
 
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerfix.functions.payload import has_key, payload_value
+from ledgerfix.functions.payload import has_key
 from ledgerfix.functions.text import field_text, is_decimal_text, is_integer_text
+from ledgerfix.operators.decode import payload_values
 from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS
 from ledgerfix.operators.layouts import records_with_layouts
 from ledgerfix.specs import ACCOUNT, CUSTOMER, KEY_LAYOUTS, MEASURE, MEASURE_KEY, PAYLOAD_KEYS
@@ -30,9 +31,10 @@ def key_record_reason(layout: str) -> Column:
     )
 
 
-def measure_record_reason() -> Column:
-    bank = MEASURE_KEY.fields[0]
-    valore = payload_value(F.col("DatiOut"), "VALORE")
+def measure_record_reason(values: dict[str, Column] | None = None) -> Column:
+    """The reason from the record text, and from payload `values` if they were extracted before."""
+    values = values or payload_values()
+    bank, valore = MEASURE_KEY.fields[0], values["VALORE"]
     checks = [
         (F.col("RecInput").isNull(), "null record"),
         (~is_integer_text(field_text(F.col("RecInput"), bank)), "bank is not an integer"),
@@ -40,7 +42,7 @@ def measure_record_reason() -> Column:
     ]
     checks += [(~has_key(F.col("DatiOut"), k), f"payload lacks {k}=") for k in PAYLOAD_KEYS]
     checks += [
-        (~is_integer_text(payload_value(F.col("DatiOut"), "PERIODO")), "PERIODO is not an integer"),
+        (~is_integer_text(values["PERIODO"]), "PERIODO is not an integer"),
         (valore == "", "VALORE is empty"),
         (valore.contains("_"), "VALORE contains '_'"),
         (~is_decimal_text(valore), "VALORE is not a decimal number"),

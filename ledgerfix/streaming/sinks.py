@@ -7,11 +7,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
+    BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
 
 _TYPES = {
-    "string": StringType(), "int": IntegerType(), "bigint": LongType(),
+    "string": StringType(), "boolean": BooleanType(), "int": IntegerType(), "bigint": LongType(),
     "decimal(24,6)": DecimalType(24, 6), "timestamp_ntz": TimestampNTZType(),
 }
 

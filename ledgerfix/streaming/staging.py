@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerfix.operators.accrual import derive_accrual_period
-from ledgerfix.operators.decode import measure_row_columns
 from ledgerfix.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded
 from ledgerfix.operators.layouts import file_layouts
-from ledgerfix.operators.validate import malformed_reason, malformed_reason_by_layout
+from ledgerfix.operators.measures import check_and_type_records
+from ledgerfix.operators.validate import malformed_reason_by_layout
 from ledgerfix.sources.workspace import path_exists
-from ledgerfix.specs import MEASURE, MEASURE_ROW_COLUMNS
-from ledgerfix.streaming.sinks import batch_ids, read_batches, read_current, schema_of, write_batch
+from ledgerfix.specs import MEASURE_ROW_COLUMNS
+from ledgerfix.streaming.sinks import batch_ids, read_batches, read_current, read_latest_batch, schema_of, write_batch
 
 # Bytes of the landed files that one batch of a stream reads.
 BATCH_BYTES = 256 * 1024 * 1024
@@ -25,6 +24,7 @@ CORRECTION_SCHEMA = schema_of(
     "DESK_RENDICONTATIVO string, CODICE string, VALORE decimal(24,6), PERIODO_COMP int, "
     "COD_ID_UTENTE_RETT string, COD_ID_FILE_RETT string, ID_PROCESSO string"
 )
+CHECKED_SCHEMA = schema_of("COD_ID_FILE_RETT string, malformed boolean")
 FAILED_SCHEMA = schema_of("idFile string")
 COUNTS_SCHEMA = schema_of("idFile string, records bigint, null_records bigint, with_payload bigint")
 ALERT_SCHEMA = schema_of(
@@ -75,27 +75,24 @@ def stream_measure_corrections(
 ) -> StreamingQuery:
     """Decodes measure records of requested files as they land.
 
-    Each batch writes the typed rows of its well-formed records and the ids
-    of the files in which it found a malformed record, both keyed by batch
+    Each batch decodes its records once and writes their typed rows, the malformed
+    ones marked, then the ids of the files that hold a marked row, both keyed by batch
     id. These rows are held back: a later record may still fail their file.
     `publish_measure_corrections` delivers them once the files are complete.
     """
     processes, _ = broadcast_if_bounded(measure_file_processes(requests), max_rows)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        recs = batch.join(processes, "idFile", "inner").withColumn("__reason", malformed_reason(MEASURE))
-        recs = recs.persist()  # read twice: failing files and good rows
-        failed = recs.where(F.col("__reason").isNotNull()).select("idFile").distinct()
-        write_batch(failed, f"{output}/failed", batch_id)
-        good = recs.where(F.col("__reason").isNull())
-        typed = derive_accrual_period(good.select("idFile", "ID_PROCESSO", *measure_row_columns()))
+        typed = check_and_type_records(batch.join(processes, "idFile", "inner"), keep=("idFile", "ID_PROCESSO"))
         out = typed.select(
             *MEASURE_ROW_COLUMNS, "PERIODO_COMP",
             F.lit(None).cast("string").alias("COD_ID_UTENTE_RETT"),
-            F.col("idFile").alias("COD_ID_FILE_RETT"), "ID_PROCESSO",
+            F.col("idFile").alias("COD_ID_FILE_RETT"), "ID_PROCESSO", "malformed",
         )
         write_batch(out, f"{output}/rows", batch_id)
-        recs.unpersist()
+        written = read_latest_batch(batch.sparkSession, f"{output}/rows", CHECKED_SCHEMA, before=batch_id + 1)
+        failed = written.where("malformed").select(F.col("COD_ID_FILE_RETT").alias("idFile")).distinct()
+        write_batch(failed, f"{output}/failed", batch_id)
 
     return _start(records.writeStream.foreachBatch(per_batch), checkpoint, trigger)
 
@@ -106,11 +103,12 @@ def publish_measure_corrections(spark: SparkSession, output: str) -> None:
     To be called when all records of the files that have landed were processed, as
     after a run that drained its input. Each held batch is delivered once.
     """
-    landed, delivered = (batch_ids(spark, f"{output}/{part}") for part in ("rows", "published"))
+    rows_of, failed_of, delivered = (batch_ids(spark, f"{output}/{part}") for part in ("rows", "failed", "published"))
+    landed = sorted(set(rows_of) & set(failed_of))  # a batch that stopped between the two is still to be replayed
     last = delivered[-1] if delivered else -1
     if not landed or landed[-1] <= last:
         return
-    rows = read_batches(spark, f"{output}/rows", CORRECTION_SCHEMA, after=last)
+    rows = read_batches(spark, f"{output}/rows", CORRECTION_SCHEMA, after=last, before=landed[-1] + 1)
     failed = read_batches(spark, f"{output}/failed", FAILED_SCHEMA).select(F.col("idFile").alias("COD_ID_FILE_RETT"))
     kept = rows.join(failed.distinct(), "COD_ID_FILE_RETT", "left_anti")
     write_batch(kept.select(*CORRECTION_SCHEMA.fieldNames()), f"{output}/published", landed[-1])

@@ -14,7 +14,9 @@ from ledgerfix.operators.decode import (
     decode_account_keys, decode_customer_keys, decode_measure_keys, extract_measure_payload,
     type_measure_records,
 )
+from ledgerfix.operators.measures import check_and_type_records
 from ledgerfix.operators.validate import malformed_reason
+from ledgerfix.specs import PAYLOAD_KEYS
 
 CUSTOMER = "01010050000000000000042200012"
 ACCOUNT = "020100500007000000000000000000000123200012"
@@ -148,3 +150,13 @@ def test_decoders_stay_in_one_stage(spark):
     df = records(spark, [("f", MEASURE, PAYLOAD)])
     plan = derive_accrual_period(type_measure_records(df))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_checks_and_typed_columns_share_one_search_for_each_key(spark):
+    """The payload below is made up; the second record lacks its last key."""
+    df = records(spark, [("f", MEASURE, PAYLOAD), ("f", MEASURE, PAYLOAD.replace("VALORE=", "VALUE="))])
+    checked = check_and_type_records(df)
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == len(PAYLOAD_KEYS)
+    assert [(r.malformed, r.VALORE, r.PERIODO_COMP) for r in checked.collect()] == [
+        (False, Decimal("-12.5"), 200003), (True, None, 200003)]

@@ -9,13 +9,14 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerfix.operators.measures import valid_measure_rows
 from ledgerfix.operators.registry import loads_as_registry_rows, successful_requests, upsert_load_registry
 from ledgerfix.operators.validate import find_malformed_records
 from ledgerfix.plans.requests import measure_loads
 from ledgerfix.sources.tables import Tables
 from ledgerfix.streaming import requests as sr
 from ledgerfix.streaming import staging as ss
-from ledgerfix.streaming.sinks import batch_ids
+from ledgerfix.streaming.sinks import batch_ids, write_batch
 from tests.conftest import as_bag, data_dir
 
 
@@ -142,3 +143,17 @@ def test_measure_records_of_small_files_are_decoded_in_one_batch(spark, scratch)
     records = ss.read_staging_stream(spark, inbox)
     ss.stream_measure_corrections(records, t.semaforo, out, os.path.join(scratch, "progress")).awaitTermination()
     assert len(batch_ids(spark, f"{out}/rows")) == 1
+
+
+def test_rows_of_an_interrupted_batch_are_not_delivered(spark, scratch):
+    """Without the list of its failing files, nobody knows which rows of a batch may be delivered."""
+    t = Tables(spark, data_dir("sf0.001"))
+    out = os.path.join(scratch, "measures")
+    records = ss.read_staging_stream(spark, t.path("reaex6"))
+    ss.stream_measure_corrections(records, t.semaforo, out, os.path.join(scratch, "progress")).awaitTermination()
+    write_batch(spark.read.parquet(f"{out}/rows/batch=0"), f"{out}/rows", 1)  # stopped before its failing files
+    ss.publish_measure_corrections(spark, out)
+    assert batch_ids(spark, f"{out}/published") == [0]
+    rows = ss.delivered_measure_corrections(spark, out)
+    want = valid_measure_rows(t.reaex6, t.semaforo)
+    assert 0 < rows.count() == want.count()
