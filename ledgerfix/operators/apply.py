@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerfix.functions.digest import row_digest
 from ledgerfix.functions.periods import month_index
 from ledgerfix.operators.anomalies import corrected_sources
-from ledgerfix.operators.joins import broadcast_if_bounded
+from ledgerfix.operators.joins import broadcast_if_bounded, semi_join_bounded
 from ledgerfix.functions.text import integer_from_text
 from ledgerfix.specs import MEASURE_KEY_TO_CORRECTION, MEASURE_ROW_COLUMNS, MEASURE_SOURCE_COLUMNS, SLOT_COLUMNS
 
@@ -106,16 +106,27 @@ def conflicting_measure_corrections(corrections: DataFrame) -> DataFrame:
     `corrections` are valid measure rows carrying `request_id`. They aim at one value
     when they agree in their 12-column key and accrual month; those without an
     accrual month are left out.
+
+    Values with one amount are dropped first, by a hash of the value, so that few whole
+    rows are brought together. Values that share a hash are told apart afterwards. Files
+    and amounts are counted in groupings of their own: no task holds a row more than once.
     """
     value = [*MEASURE_KEY_TO_CORRECTION.values(), "PERIODO_COMP"]
-    last = F.max_by(F.struct("idFile", "VALORE"), F.struct("request_id", "VALORE"))
+    hashed = corrections.where(F.col("PERIODO_COMP").isNotNull()).withColumn("hash", F.xxhash64(*value))
+    contested = hashed.groupBy("hash").agg(F.min("VALORE").alias("lowest"), F.max("VALORE").alias("highest")).where(
+        F.col("lowest") < F.col("highest")).select("hash").checkpoint()
+    rows = semi_join_bounded(hashed, contested, ["hash"])
+    files = rows.groupBy(*value, "idFile", "request_id").agg(
+        F.count(F.lit(1)).alias("records"), F.min("VALORE").alias("lowest"), F.max("VALORE").alias("highest"))
+    amounts = rows.select(*value, F.col("VALORE").alias("amount")).distinct()
+    last = F.max_by(F.struct("idFile", "highest"), F.struct("request_id", "highest"))
     order = [c for c in MEASURE_ROW_COLUMNS if c in value]
-    return corrections.where(F.col("PERIODO_COMP").isNotNull()).groupBy(*value).agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("idFile").alias("files"), F.count_distinct("VALORE").alias("amounts"),
-        F.min("VALORE").alias("lowest"), F.max("VALORE").alias("highest"), last.alias("last"),
+    return files.unionByName(amounts, allowMissingColumns=True).groupBy(*value).agg(
+        F.sum("records").alias("records"), F.count("idFile").alias("files"), F.count("amount").alias("amounts"),
+        F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), last.alias("last"),
     ).where(F.col("amounts") > 1).select(
         *order, "PERIODO_COMP", "records", "files", "amounts", "lowest", "highest",
-        F.col("last.idFile").alias("last_file"), F.col("last.VALORE").alias("last_amount"))
+        F.col("last.idFile").alias("last_file"), F.col("last.highest").alias("last_amount"))
 
 
 def build_measure_correction_history(corrections: DataFrame, requests: DataFrame) -> DataFrame:

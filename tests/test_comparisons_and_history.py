@@ -10,7 +10,7 @@ from fractions import Fraction
 
 import pytest
 
-from ledgerfix.operators.apply import build_measure_correction_history
+from ledgerfix.operators.apply import build_measure_correction_history, conflicting_measure_corrections
 from ledgerfix.operators.differences import find_differences
 from ledgerfix.operators.shifts import find_shift
 from ledgerfix.operators.suggestions import suggest_account_keys
@@ -67,6 +67,26 @@ def test_history_of_repeated_and_equal_amounts(spark):
     assert sorted((int(r.VALORE), r.from_id, r.to_id) for r in got) == [(7, 1, 3), (7, 4, None), (8, 3, 4)]
 
 
+def test_conflicts_bring_only_contested_values_together(spark):
+    key = list(MEASURE_KEY_TO_CORRECTION.values())
+    schema = ", ".join(f"{c} {'int' if c == 'BANCA' else 'string'}" for c in key)
+    row = lambda code, month, value, file, request, **other: tuple(
+        (dict.fromkeys(key, "x") | {"BANCA": 1, "CODICE": code} | other)[c] for c in key) + (
+        month, None if value is None else Decimal(value), file, request)
+    corrections = spark.createDataFrame([
+        row("equal", 202501, "7.0", "a", 1), row("equal", 202501, "7.00", "b", 2), row("equal", 202502, "8", "b", 2),
+        row("many", 202501, "5", "a", 1), row("many", 202501, "5", "a", 1), row("many", 202501, "9", "a", 1),
+        row("many", 202501, "3", "b", 2), row("many", 202501, "5", "b", 2), row("many", 202501, None, "b", 2),
+        row(None, 202501, "1", "a", 1, BANCA=None), row(None, 202501, "2", "a", 1, BANCA=None), row("", 202501, "3", "a", 1, BANCA=None),
+        row("no month", None, "1", "a", 1), row("no month", None, "2", "b", 2), row("no amount", 202501, None, "a", 1),
+        row("no amount", 202501, "4", "b", 2)], f"{schema}, PERIODO_COMP int, VALORE decimal(24,6), idFile string, request_id long")
+    found = conflicting_measure_corrections(corrections)
+    assert {(r.BANCA, r.CODICE, r.PERIODO_COMP, r.records, r.files, r.amounts, int(r.lowest), int(r.highest), r.last_file, int(r.last_amount))
+            for r in found.collect()} == {(1, "many", 202501, 6, 2, 3, 3, 9, "b", 5), (None, None, 202501, 2, 1, 2, 1, 2, "a", 2)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan and "Expand" not in plan
+
+
 def counting_rows(rows, entity):
     """The row that counts for every key."""
     low = lambda v: (v is not None, v if v is not None else 0)
