find_master_differences: look up contested keys by a hash

Symptom: With millions of accounts the comparison shuffled far more than it read.
Evidence: The keys that need a closer look were sent as text, too wide to broadcast from about half a million on. Spark then shuffled every whole account row of both tables (1083 MB) to keep a tenth of them.
Fix: These keys are looked up by a 64-bit hash, which still fits the size check at four times as many keys, so the other rows are dropped where they are read. Rows are still grouped by their full key.
Effect: at 1 GB of input CPU 843 -> 828 s, shuffle 1.91 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 169 -> 151 MB; at 6 GB of input CPU 2912 -> 2469 s, shuffle 18.12 -> 11.88 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.79 GB, longest task 33 -> 44 s, peak JVM execution memory of a task 302 -> 445 MB; with hot keys, at 1 GB of input CPU 957 -> 757 s, shuffle 1.91 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 169 -> 151 MB.

@@ -2,7 +2,8 @@
 
 Most rows of two copies of a master are equal, so rows are first compared by
 digest. Only keys whose digests disagree have their whole rows read again,
-brought together and compared column by column.
+brought together and compared column by column. They are looked up by a hash of
+the key, which is short enough to pick the rows where they are read.
 """
 
 from __future__ import annotations
@@ -56,16 +57,21 @@ def changed_values(
     """(key, column_name, master_value, source_value) of every value that differs between the rows that count.
 
     Of a key's rows on one side, the one with the latest load date counts; on a tie, the smallest.
+    Keys that only share a contested key's hash have equal rows or are on one side only, and add nothing.
     """
     key = list(entity.key)
-    rows = semi_join_bounded(_both(source, master, entity), contested, key, max_rows)
-    whole = F.struct(_age().alias("age"), *entity.columns)
-    chosen = rows.groupBy(*key).agg(
-        F.min(F.when(F.col("in_source"), whole)).alias("s"), F.min(F.when(~F.col("in_source"), whole)).alias("m"))
+    key_hash = F.xxhash64(*key).alias("hash")
+    rows = semi_join_bounded(
+        _both(source, master, entity).dropna(subset=key).select("*", key_hash), contested.select(key_hash), ["hash"], max_rows)
+    compared = [c for c in entity.columns if c not in (*key, LOAD_DATE)]
+    whole = F.struct(_age().alias("age"), *compared)
+    chosen = rows.groupBy("hash", *key).agg(
+        F.min(F.when(F.col("in_source"), whole)).alias("s"), F.min(F.when(~F.col("in_source"), whole)).alias("m")
+    ).where(F.col("s").isNotNull() & F.col("m").isNotNull())
     values = F.array(*(
         F.struct(F.lit(c).alias("column_name"), F.col(f"m.{c}").cast("string").alias("master_value"),
                  F.col(f"s.{c}").cast("string").alias("source_value"))
-        for c in entity.columns if c not in (*key, LOAD_DATE)))
+        for c in compared))
     return chosen.select(*key, F.inline(values)).where(~F.col("master_value").eqNullSafe(F.col("source_value")))
 
 

@@ -11,7 +11,7 @@ from fractions import Fraction
 import pytest
 
 from ledgerfix.operators.apply import build_measure_correction_history, conflicting_measure_corrections
-from ledgerfix.operators.differences import find_differences
+from ledgerfix.operators.differences import changed_values, find_differences
 from ledgerfix.operators.shifts import find_shift
 from ledgerfix.operators.suggestions import suggest_account_keys
 from ledgerfix.plans import folder
@@ -139,6 +139,23 @@ def test_differences_of_moved_values_and_ties(spark):
     assert find_differences(source, source, ACCOUNTS).count() == 0
 
 
+def test_differences_pick_contested_rows_by_a_short_hash(spark):
+    schema = ", ".join(f"{c} {'int' if c == 'PERIODO_RIF' else 'date' if c.startswith('DATA') else 'string'}" for c in ACCOUNTS.columns)
+    row = lambda number, owner, branch="2": tuple(
+        {"BANCA": "1", "COD_UO": branch, "NUM_PARTITA": number, "PERIODO_RIF": 202501, "NDG": owner}.get(c) for c in ACCOUNTS.columns)
+    table = lambda *rows: spark.createDataFrame(list(rows), schema)
+    source = table(row("5", "a"), row("5", "a"), row(None, "a"), row("6", "a", None), row("7", "a"), row("8", "a"))
+    master = table(row("5", "b"), row(None, "b"), row("7", "a"), row("9", "a"))
+    got = find_differences(source, master, ACCOUNTS).select("COD_UO", "NUM_PARTITA", "difference", "master_value", "source_value")
+    assert collections.Counter(map(tuple, got.collect())) == collections.Counter([
+        ("2", "5", "changed", "b", "a"), (None, "6", "missing", None, None), ("2", "8", "missing", None, None), ("2", "9", "extra", None, None)])
+    # Keys on one side only are no change, even if they are looked up.
+    changed = changed_values(source, master, source.select(*ACCOUNTS.key), ACCOUNTS)
+    assert [(r.NUM_PARTITA, r.column_name) for r in changed.collect()] == [("5", "NDG")]
+    joins = [x for x in changed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "LeftSemi" in x]
+    assert joins and all("hash" in x and "NUM_PARTITA" not in x for x in joins)
+
+
 def slow_shift(values):
     """The split with the least squares around both means, in fractions."""
     if len(values) < 6 or len(set(values)) == 1:
