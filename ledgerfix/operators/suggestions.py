suggest_account_keys: fewer rows to find unknown keys and near numbers

Symptom: Shuffle grew faster than the data: 33 MB over 0.3 million accounts, 422 MB over ten times as many.
Evidence: Every account near an unknown key was sent once for each of its 24 digits, and the share of such accounts rises with the data. Unknown keys were also sent for number lengths that no account has, and from about half a million keys on, finding the unknown ones shuffled keys and accounts again for two joins.
Fix: Equally long numbers meet by what is left without three characters at a time, and the pairs are then checked for one edit. Lengths that no account has are left out. Named and stored keys meet in one grouping instead of two joins.
Effect: at 1 GB of input CPU 560 -> 419 s, shuffle 1.38 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 377 -> 206 MB; at 6 GB of input CPU 2449 -> 1626 s, shuffle 15.48 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.00 GB, longest task 110 -> 30 s, peak JVM execution memory of a task 621 -> 481 MB; with hot keys, at 1 GB of input CPU 543 -> 382 s, shuffle 1.21 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 377 -> 203 MB.

@@ -3,8 +3,9 @@
 A mistyped or moved account agrees with its key in all but one column. Other
 banks and branches are found by joining on the remaining columns. Account
 numbers one character apart are found through what is left of them without
-one character: two numbers meet only if they share such a rest, so a branch's
-numbers are never compared pair by pair.
+one character, or without a short piece if they are equally long: two numbers
+meet only if they share such a rest, so a branch's numbers are never compared
+pair by pair.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from ledgerfix.specs import ACCOUNT, ACCOUNTS, KEY_LAYOUTS
 KEY = list(ACCOUNTS.key)
 NUMBER = "NUM_PARTITA"
 PLACE = [c for c in KEY if c != NUMBER]
+# Characters left out at a time of equally long numbers. Longer pieces make fewer rows, but more numbers meet in vain.
+PIECE = 3
 
 
 def unknown_account_keys(
@@ -28,40 +31,44 @@ def unknown_account_keys(
     files, _ = broadcast_if_bounded(
         requests.where(F.col("tabella") == ACCOUNTS.code).select("idFile").distinct(), max_rows)
     keys = decode_keys(staging.join(files, "idFile", "left_semi"), KEY_LAYOUTS[ACCOUNT], keep=()).select(*KEY)
-    wanted = keys.where(F.col("PERIODO_RIF").isNotNull()).distinct().checkpoint()
-    stored = semi_join_bounded(accounts.select(*KEY), wanted, KEY, max_rows).distinct()
-    return wanted.join(stored, KEY, "left_anti")
+    # Named and stored keys meet in one grouping, which needs no side small enough to broadcast.
+    named = keys.where(F.col("PERIODO_RIF").isNotNull()).withColumn("stored", F.lit(False))
+    return named.unionByName(accounts.select(*KEY, F.lit(True).alias("stored"))).groupBy(*KEY).agg(
+        F.max("stored").alias("stored")).where(~F.col("stored")).drop("stored")
 
 
-def _rests(number: str) -> Column:
-    """(place, rest) for every character of a number left out; null for an empty one."""
+def _rests(number: str, width: int = 1) -> Column:
+    """(place, rest) for every `width` characters of a number left out; null for an empty one."""
     text, size = F.col(number), F.length(number)
-    return F.when(size > 0, F.transform(F.sequence(F.lit(1), size), lambda i: F.struct(
-        i.alias("place"), F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, size)).alias("rest"))))
+    return F.when(size > 0, F.transform(F.sequence(F.lit(1), size, F.lit(width)), lambda i: F.struct(
+        i.alias("place"), F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + width, size)).alias("rest"))))
 
 
 def _forms(number: str, longer: Column, equal: Column) -> Column:
     """What two numbers one character apart have in common.
 
-    Of equally long numbers, the rest around the place where they differ; otherwise
+    Of equally long numbers, the rest around the piece in which they differ; otherwise
     the shorter number, which is a rest of the longer one at whatever place.
     """
     anywhere = F.transform(F.array_distinct(_rests(number)["rest"]), lambda r: F.struct(F.lit(0).alias("place"), r.alias("rest")))
     whole = F.array(F.struct(F.lit(0).alias("place"), F.col(number).alias("rest")))
-    return F.when(equal, _rests(number)).when(longer, anywhere).otherwise(whole)
+    return F.when(equal, _rests(number, PIECE)).when(longer, anywhere).otherwise(whole)
 
 
 def numbers_one_edit_away(unknown: DataFrame, accounts: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Accounts in a key's bank, branch and month whose number has one character more, less or replaced."""
     grown = F.col("grown")  # how much longer the account's number is than the key's
-    keys = unknown.select(*KEY, F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("grown"))
-    sizes = keys.select(*PLACE, "grown", (F.length(NUMBER) + grown).alias("size")).distinct()
+    keys = unknown.select(*KEY, F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("grown")).withColumn(
+        "size", F.length(NUMBER) + grown)
     found = accounts.select(*KEY, F.length(NUMBER).alias("size"))
+    keys = semi_join_bounded(keys, found.select("size").distinct(), ["size"], max_rows)
+    sizes = keys.select(*PLACE, "grown", "size").distinct()
     found = semi_join_bounded(found, sizes, [*PLACE, "size"], max_rows).distinct()
     found = found.join(sizes, [*PLACE, "size"]).select(
         *PLACE, "grown", F.col(NUMBER).alias("FOUND"), F.inline(_forms(NUMBER, grown == 1, grown == 0)))
     wanted = keys.select(*KEY, "grown", F.inline(_forms(NUMBER, grown == -1, grown == 0)))
-    return wanted.join(found, [*PLACE, "grown", "place", "rest"]).select(*KEY, "FOUND")
+    return wanted.join(found, [*PLACE, "grown", "place", "rest"]).where(
+        F.levenshtein(NUMBER, "FOUND", 1) == 1).select(*KEY, "FOUND")
 
 
 def suggest_account_keys(

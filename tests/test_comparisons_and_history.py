@@ -13,7 +13,7 @@ import pytest
 from ledgerfix.operators.apply import build_measure_correction_history, conflicting_measure_corrections
 from ledgerfix.operators.differences import changed_values, find_differences
 from ledgerfix.operators.shifts import find_shift
-from ledgerfix.operators.suggestions import suggest_account_keys
+from ledgerfix.operators.suggestions import numbers_one_edit_away, suggest_account_keys, unknown_account_keys
 from ledgerfix.plans import folder
 from ledgerfix.sources.tables import Tables
 from ledgerfix.specs import (
@@ -242,6 +242,24 @@ def test_suggestions_for_every_kind_of_slip(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_numbers_meet_by_pieces_and_keys_in_one_grouping(spark):
+    schema = "BANCA string, COD_UO string, NUM_PARTITA string, PERIODO_RIF int"
+    number = "0000000000000000050ab006"
+    slips = [number[:i] + "x" + number[i + 1:] for i in range(24)]
+    swapped, far = number[:19] + "ba" + number[21:], "xx" + number[2:]
+    stored = spark.createDataFrame(
+        [("1", "A", n, 202501) for n in [*slips, *slips, swapped, far, None, ""]] + [(None, "A", slips[0], 202501)], schema)
+    found = numbers_one_edit_away(spark.createDataFrame([("1", "A", number, 202501)], schema), stored)
+    assert sorted(r.FOUND for r in found.collect()) == sorted(slips)
+    wanted = [f"021    A    {n}202501" for n in (number, number, slips[0])]
+    unknown = unknown_account_keys(
+        spark.createDataFrame([("f", r, None) for r in wanted], "idFile string, RecInput string, DatiOut string"),
+        spark.createDataFrame([(1, "READDR", "f")], "id long, tabella string, idFile string"),
+        stored.replace({"1": "1    ", "A": "A    "}, subset=["BANCA", "COD_UO"]))
+    assert [r.NUM_PARTITA for r in unknown.collect()] == [number]
+    assert "LeftAnti" not in unknown._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_group_totals_equal_a_walk_over_all_measures(spark, scale):
     t = Tables(spark, data_dir(scale))
